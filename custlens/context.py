@@ -52,3 +52,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
+
+
+def one_row(agg: DataFrame) -> dict:
+    """Fetch a global aggregate (exactly one row, a handful of scalars) as a dict.
+
+    Used for fitted parameters such as ranges, means and quantiles: the size
+    is fixed by the aggregate, not by the data.
+    """
+    rows = agg.take(2)
+    if len(rows) != 1:
+        raise ValueError("expected a one-row aggregate")
+    return rows[0].asDict()
