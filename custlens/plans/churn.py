@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from custlens.functions.columns import age_band
 from custlens.plans.panel_cleaning import CLEAN_PANEL_RULES_CTE, rule_cleaned_panel
 
-CHURNED = F.col("churn_value") == F.lit(1)
+
+def _churned():
+    return F.col("churn_value") == F.lit(1)
 
 
 def monthly_activity(panel: DataFrame) -> DataFrame:
@@ -22,8 +24,8 @@ def monthly_activity(panel: DataFrame) -> DataFrame:
     per_month = panel.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("customer_id").alias("n_customers"),
-        F.count_if(CHURNED).alias("n_churned"),
-        F.count_distinct(F.when(CHURNED, F.col("customer_id"))).alias("n_churned_customers"),
+        F.count_if(_churned()).alias("n_churned"),
+        F.count_distinct(F.when(_churned(), F.col("customer_id"))).alias("n_churned_customers"),
     )
     joined = panel.groupBy(F.col("month_of_joining").alias("month")).agg(
         F.count_distinct("customer_id").alias("n_joined")
@@ -46,7 +48,7 @@ def customer_churn_percent(panel: DataFrame) -> DataFrame:
     churner with earlier months counts twice in the denominator.
     """
     per_customer = panel.groupBy("customer_id").agg(
-        F.max(F.when(CHURNED, 1).otherwise(0)).alias("churned"),
+        F.max(F.when(_churned(), 1).otherwise(0)).alias("churned"),
         F.count_distinct("churn_value").alias("n_flags"),
         F.max(F.when(F.col("churn_value").isNull(), 1).otherwise(0)).alias("null_flag"),
     )
@@ -75,7 +77,7 @@ def churn_rate_by(panel: DataFrame, dimensions: dict[str, F.Column]) -> DataFram
     return (
         long.where(F.col("level").isNotNull())
         .groupBy("dimension", "level")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(CHURNED).alias("n_churn"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(_churned()).alias("n_churn"))
         .withColumn("churn_rate", F.col("n_churn") / F.col("n_rows"))
     )
 
@@ -103,9 +105,9 @@ def age_band_profile(panel: DataFrame) -> DataFrame:
         .groupBy(band.alias("age_band"))
         .agg(
             F.avg(F.when(churn0, F.col("arpu"))).alias("arpu_churn0"),
-            F.avg(F.when(CHURNED, F.col("arpu"))).alias("arpu_churn1"),
+            F.avg(F.when(_churned(), F.col("arpu"))).alias("arpu_churn1"),
             F.avg(F.when(churn0, F.col("satisfaction_score"))).alias("satisfaction_churn0"),
-            F.avg(F.when(CHURNED, F.col("satisfaction_score"))).alias("satisfaction_churn1"),
+            F.avg(F.when(_churned(), F.col("satisfaction_score"))).alias("satisfaction_churn1"),
         )
     )
 
@@ -130,7 +132,7 @@ def top_churn_reasons(panel: DataFrame, k: int = 3, exclude: tuple[str, ...] = (
 def negative_revenue_report(panel: DataFrame) -> DataFrame:
     """How common negative-revenue rows are, and how their churners look."""
     neg = F.col("arpu") < 0
-    neg_churn = neg & CHURNED
+    neg_churn = neg & _churned()
     return panel.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(neg).alias("n_negative"),
@@ -173,7 +175,7 @@ def churn_crosstab(panel: DataFrame, row: str = "internet_type") -> DataFrame:
         .groupBy(row)
         .agg(
             F.count_if(F.col("churn_value") == F.lit(0)).alias("n_churn0"),
-            F.count_if(CHURNED).alias("n_churn1"),
+            F.count_if(_churned()).alias("n_churn1"),
         )
     )
 

@@ -90,8 +90,14 @@ SUMMARY_COLUMNS = (
 # Service columns whose levels are compared by mean monthly value.
 VALUE_FEATURES = ("phone_service", "multiple_lines", "internet_service", "internet_type", *SERVICE_FLAGS)
 
-CUSTOMER = Window.partitionBy("customer_id")
-BY_MONTH = CUSTOMER.orderBy("month")
+
+
+def _customer():
+    return Window.partitionBy("customer_id")
+
+
+def _by_month():
+    return Window.partitionBy("customer_id").orderBy("month")
 
 
 def prepare_value_inputs(panel: DataFrame) -> DataFrame:
@@ -202,7 +208,7 @@ def score_customers(valued: DataFrame, flag_months: int = FLAG_MONTHS) -> DataFr
     its latest month. The class is the first flag set in that order.
     """
     changes = {
-        dev: F.coalesce(F.col(src) - F.lag(src).over(BY_MONTH), F.lit(0)).cast("double")
+        dev: F.coalesce(F.col(src) - F.lag(src).over(_by_month()), F.lit(0)).cast("double")
         for dev, src in DEVIATION_SOURCES.items()
     }
     df = valued.withColumns({f"_chg_{k}": v for k, v in changes.items()})
@@ -219,9 +225,9 @@ def score_customers(valued: DataFrame, flag_months: int = FLAG_MONTHS) -> DataFr
         }
     ).drop(*[f"_chg_{k}" for k in DEVIATION_SOURCES])
 
-    max_tenure = F.max("tenure").over(CUSTOMER)
-    n_rows = F.count(F.lit(1)).over(CUSTOMER)
-    churned_last = F.max_by("churn_value", "month").over(CUSTOMER)
+    max_tenure = F.max("tenure").over(_customer())
+    n_rows = F.count(F.lit(1)).over(_customer())
+    churned_last = F.max_by("churn_value", "month").over(_customer())
     df = df.withColumns({"_n_rows": n_rows, "_max_tenure": max_tenure, "_churned_last": churned_last})
     df = df.withColumns(
         {
@@ -260,7 +266,7 @@ def score_customers(valued: DataFrame, flag_months: int = FLAG_MONTHS) -> DataFr
             "retention_score": F.when(keep_scores, retention),
         }
     )
-    latest = F.max_by("segment", F.when(F.col("segment").isNotNull(), F.col("month"))).over(CUSTOMER)
+    latest = F.max_by("segment", F.when(F.col("segment").isNotNull(), F.col("month"))).over(_customer())
     return df.withColumn("customer_segment", latest).drop("_loyalty", "_retention", "_n_rows", "_churned_last")
 
 
