@@ -520,6 +520,30 @@ def top_services_loyal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_services_loyal(_summary(spark, data_dir))
 
 
+def cltv_end_to_end(raw: DataFrame) -> DataFrame:
+    """The whole value job from the raw panel to the customer summary.
+
+    Cleaning rules and both imputations, then preparation, churn rates,
+    valuation, flags, deviations, segments and the roll-up. The valued panel
+    is checkpointed, since every later step and several global parameters
+    read it.
+    """
+    from custlens.plans.panel_cleaning import imputed_panel
+
+    valued = valued_panel(imputed_panel(raw), checkpoint=True)
+    return customer_summary(score_customers(valued))
+
+
+def cltv_end_to_end_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Run the whole value job on ``subscriber_months`` and write the customer summary."""
+    from custlens.context import scratch_dir
+    from custlens.plans.panel_cleaning import raw_panel
+
+    out_path = out_path or scratch_dir(spark, "cltv_end_to_end")
+    cltv_end_to_end(raw_panel(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _OUTGOING_SUM = " + ".join(BILLABLE_OUTGOING_COLUMNS)

@@ -246,3 +246,72 @@ FROM defects f LEFT JOIN long l ON l.c = f.column_name AND (
   (f.column_name NOT IN ('total_rech_amt', 'total_rech_data') AND l.x = CAST(f.defect_value AS DOUBLE)))
 GROUP BY f.column_name, f.defect_value
 """
+
+
+# ---------------------------------------------------------------- imputation and full cleaning
+
+ARPU_COLUMNS = ("arpu_4g", "arpu_5g")
+# Columns whose remaining nulls mean zero once imputation is done.
+FINAL_ZERO_FILLS = ("total_rech_data", "total_rech_amt", "night_pck_user", "fb_user")
+
+
+def columns_to_impute(clean: DataFrame) -> list[str]:
+    """Double columns more than 1% and less than 20% null, the data ARPUs excepted.
+
+    The list has at most one entry per column of the panel.
+    """
+    from custlens.plans.panel_profile import missingness_bands
+
+    rows = missingness_bands(clean).where(F.col("to_impute")).select("column_name").collect()
+    order = {c: i for i, c in enumerate(clean.columns)}
+    return sorted((r["column_name"] for r in rows), key=order.get)
+
+
+def impute_panel_usage(clean: DataFrame, max_iter: int = 10) -> DataFrame:
+    """Chained-equation imputation of the columns chosen by their null share.
+
+    Only those columns act as predictors of one another.
+    """
+    from custlens.operators.impute import iterative_impute
+
+    return iterative_impute(clean, columns_to_impute(clean), PANEL_KEY, max_iter=max_iter)
+
+
+def impute_panel_arpu(panel: DataFrame, max_iter: int = 10) -> DataFrame:
+    """Chained-equation imputation of the two data ARPUs over rows where they apply."""
+    from custlens.operators.impute import iterative_impute
+
+    return iterative_impute(panel, ARPU_COLUMNS, PANEL_KEY, where=F.col(APPLICABLE_FLAG), max_iter=max_iter)
+
+
+def final_zero_fills(panel: DataFrame) -> DataFrame:
+    """Data ARPUs that do not apply become 0, as do the remaining recharge and pack gaps."""
+    applicable = F.col(APPLICABLE_FLAG)
+    fills = {c: F.when(~applicable, F.lit(0.0)).otherwise(F.col(c)) for c in ARPU_COLUMNS}
+    fills.update({c: F.coalesce(F.col(c), F.lit(0.0)) for c in FINAL_ZERO_FILLS})
+    return panel.withColumns(fills)
+
+
+def imputed_panel(raw: DataFrame) -> DataFrame:
+    """Rules, then both imputations; the value analysis starts from here."""
+    return impute_panel_arpu(impute_panel_usage(clean_panel_rules(raw)))
+
+
+def clean_panel_full(raw: DataFrame) -> DataFrame:
+    """The whole cleaning job: rules, both imputations and the final zero fills."""
+    return final_zero_fills(imputed_panel(raw))
+
+
+def impute_panel_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impute_panel_usage(rule_cleaned_panel(spark, data_dir))
+
+
+def impute_panel_arpu_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impute_panel_arpu(rule_cleaned_panel(spark, data_dir))
+
+
+def clean_panel_full_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Run the full cleaning job and write the analysis-ready panel (a fresh folder by default)."""
+    out_path = out_path or scratch_dir(spark, "clean_panel_full")
+    clean_panel_full(raw_panel(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
