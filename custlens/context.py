@@ -64,3 +64,23 @@ def one_row(agg: DataFrame) -> dict:
     if len(rows) != 1:
         raise ValueError("expected a one-row aggregate")
     return rows[0].asDict()
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder on any Hadoop-compatible file system; empty if it is absent."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create (or replace) an empty marker file on any Hadoop-compatible file system."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
