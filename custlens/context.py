@@ -33,7 +33,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "that every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="custlens-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
