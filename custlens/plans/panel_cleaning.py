@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.context import scratch_dir, table_path
-from custlens.sources.panel import OUTGOING_COLUMNS, PANEL_COLUMNS, PANEL_KEY, read_panel
+from custlens.sources.panel import OUTGOING_COLUMNS, PANEL_COLUMNS, PANEL_KEY, read_panel, read_patches
 
 # Rule values: fills, sentinels and junk tokens, by column.
 NOT_SPECIFIED_FILLS = ("gender", "married", "dependents")
@@ -172,8 +172,54 @@ def panel_defect_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_defect_report(raw_panel(spark, data_dir))
 
 
+# ---------------------------------------------------------------- late corrections
+
+# Panel cells that corrections can change.
+CORRECTED_COLUMNS = ("arpu", "total_rech_amt", "total_rech_data", "satisfaction_score")
+
+
+def latest_corrections(patches: DataFrame) -> DataFrame:
+    """Per (customer_id, month), the latest non-null correction of each cell.
+
+    Ties on the correction time go to the larger value, so the result does
+    not depend on row order.
+    """
+    return patches.groupBy(*PANEL_KEY).agg(
+        *[
+            F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("patched_at", c))).alias(c)
+            for c in CORRECTED_COLUMNS
+        ]
+    )
+
+
+def apply_corrections(panel: DataFrame, patches: DataFrame) -> DataFrame:
+    """Overwrite panel cells with their latest correction; no row is added.
+
+    Corrections for rows the panel does not have are ignored. The panel is
+    de-duplicated first, and both sides meet in one join on the (evenly
+    spread) row key.
+    """
+    latest = latest_corrections(patches).select(*PANEL_KEY, *[F.col(c).alias(f"_new_{c}") for c in CORRECTED_COLUMNS])
+    joined = dedupe_panel(panel).join(latest, PANEL_KEY, "left")
+    return joined.withColumns({c: F.coalesce(F.col(f"_new_{c}"), F.col(c)) for c in CORRECTED_COLUMNS}).drop(
+        *[f"_new_{c}" for c in CORRECTED_COLUMNS]
+    )
+
+
+def apply_panel_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule-cleaned panel after applying the late corrections."""
+    patches = read_patches(spark, table_path(data_dir, "subscriber_patches"))
+    return clean_panel_rules(apply_corrections(raw_panel(spark, data_dir), patches))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+
+def clean_panel_rules_cte(source: str = "subscriber_months") -> str:
+    """SQL common table expressions: ``clean`` is ``source`` after the rule-based repairs."""
+    return CLEAN_PANEL_RULES_CTE.replace("FROM subscriber_months)", f"FROM {source})", 1)
+
+
 # The panel after the rule-based repairs (75 columns).
 CLEAN_PANEL_RULES_CTE = """
 dedup AS (SELECT DISTINCT * FROM subscriber_months),
@@ -315,3 +361,19 @@ def clean_panel_full_job(spark: SparkSession, data_dir: str, out_path: str | Non
     out_path = out_path or scratch_dir(spark, "clean_panel_full")
     clean_panel_full(raw_panel(spark, data_dir)).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def _latest_correction_sql(c: str) -> str:
+    return (
+        f"(SELECT {c} FROM subscriber_patches p WHERE p.customer_id = s.customer_id AND p.month = s.month "
+        f"AND p.{c} IS NOT NULL ORDER BY p.patched_at DESC, p.{c} DESC LIMIT 1)"
+    )
+
+
+APPLY_PANEL_CORRECTIONS_SQL = (
+    "WITH corrected AS (SELECT s.* REPLACE ("
+    + ", ".join(f"coalesce({_latest_correction_sql(c)}, s.{c}) AS {c}" for c in CORRECTED_COLUMNS)
+    + ") FROM (SELECT DISTINCT * FROM subscriber_months) s),\n"
+    + clean_panel_rules_cte("corrected")
+    + "\nSELECT * FROM clean"
+)
