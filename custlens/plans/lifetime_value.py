@@ -451,7 +451,14 @@ def top_services_loyal(summary: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valued_panel(rule_cleaned_panel(spark, data_dir))
+    """The valued panel from ``data_dir``.
+
+    The cleaned panel and the valued panel are checkpointed: the global
+    parameters (mean, quantiles, medians, ranges) are separate small jobs,
+    and without the checkpoints each would re-read and re-deduplicate the
+    raw panel.
+    """
+    return valued_panel(cut_lineage(rule_cleaned_panel(spark, data_dir)), checkpoint=True)
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,7 +537,7 @@ def cltv_end_to_end(raw: DataFrame) -> DataFrame:
     """
     from custlens.plans.panel_cleaning import imputed_panel
 
-    valued = valued_panel(imputed_panel(raw), checkpoint=True)
+    valued = valued_panel(cut_lineage(imputed_panel(raw)), checkpoint=True)
     return customer_summary(score_customers(valued))
 
 
