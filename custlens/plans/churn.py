@@ -20,24 +20,31 @@ def _churned():
 
 
 def monthly_activity(panel: DataFrame) -> DataFrame:
-    """Rows, customers, joiners and churners for every month of the panel."""
-    per_month = panel.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count_if(_churned()).alias("n_churned"),
-        F.count_distinct(F.when(_churned(), F.col("customer_id"))).alias("n_churned_customers"),
+    """Rows, customers, joiners and churners for every month of the panel.
+
+    One pass: each row counts once under its own month (activity) and once
+    under its joining month (joiners), and a single grouped aggregation by
+    month produces every figure.
+    """
+    roles = F.array(
+        F.struct(F.col("month").alias("m"), F.lit(True).alias("active")),
+        F.struct(F.col("month_of_joining").alias("m"), F.lit(False).alias("active")),
     )
-    joined = panel.groupBy(F.col("month_of_joining").alias("month")).agg(
-        F.count_distinct("customer_id").alias("n_joined")
+    long = panel.select("customer_id", "churn_value", F.explode(roles).alias("_r")).select(
+        "customer_id", "churn_value", "_r.*"
     )
-    out = per_month.join(joined, "month", "left")
-    return out.select(
-        "month",
-        "n_rows",
-        "n_customers",
-        F.coalesce(F.col("n_joined"), F.lit(0).cast("bigint")).alias("n_joined"),
-        "n_churned",
-        "n_churned_customers",
+    active = F.col("active")
+    churned_row = active & _churned()
+    per_month = long.groupBy(F.col("m").alias("month")).agg(
+        F.count_if(active).alias("n_rows"),
+        F.count_distinct(F.when(active, F.col("customer_id"))).alias("n_customers"),
+        F.count_distinct(F.when(~active, F.col("customer_id"))).alias("n_joined"),
+        F.count_if(churned_row).alias("n_churned"),
+        F.count_distinct(F.when(churned_row, F.col("customer_id"))).alias("n_churned_customers"),
+        F.max(active.cast("int")).alias("_has_rows"),
+    )
+    return per_month.where(F.col("_has_rows") == 1).select(
+        "month", "n_rows", "n_customers", "n_joined", "n_churned", "n_churned_customers"
     )
 
 

@@ -151,14 +151,26 @@ def usage_features(prepared: DataFrame) -> DataFrame:
 def dynamic_churn_rates(panel: DataFrame) -> DataFrame:
     """New, lost and at-risk customers and the churn rate per month.
 
-    Only months with both joiners and churners are kept. The running totals
-    are windows over that month table, whose size is the number of months.
+    Only months with both joiners and churners are kept. Joiners (by joining
+    month) and churned rows (by month) come from one pass and one grouped
+    aggregation; the running totals are windows over that month table, whose
+    size is the number of months.
     """
-    new = panel.groupBy(F.col("month_of_joining").alias("month")).agg(
-        F.count_distinct("customer_id").alias("n_new")
+    roles = F.array(
+        F.struct(F.col("month_of_joining").alias("month"), F.lit(True).alias("joining")),
+        F.struct(F.col("month").alias("month"), F.lit(False).alias("joining")),
+    )
+    long = panel.select("customer_id", "churn_value", F.explode(roles).alias("_r")).select(
+        "customer_id", "churn_value", "_r.*"
+    )
+    months = (
+        long.groupBy("month")
+        .agg(
+            F.count_distinct(F.when(F.col("joining"), F.col("customer_id"))).alias("n_new"),
+            F.count_if(~F.col("joining") & (F.col("churn_value") == 1)).alias("n_lost"),
+        )
+        .where((F.col("n_new") > 0) & (F.col("n_lost") > 0))
     )
-    lost = panel.where(F.col("churn_value") == 1).groupBy("month").agg(F.count(F.lit(1)).alias("n_lost"))
-    months = new.join(lost, "month")
     w = Window.orderBy("month")
     total = F.sum("n_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.coalesce(
         F.sum("n_lost").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
