@@ -19,10 +19,11 @@ How it scales:
   reach the driver, whatever the number of rows.
 * The Bayesian ridge fit (MacKay's evidence updates on the eigenvalues of
   the centred Gram matrix) runs on those d x d matrices on the driver.
-* Predictions are applied inside the tasks from the small coefficient
-  matrix, over a narrow state (key, values, missing masks) that is
-  checkpointed after every sweep, so neither the plan nor the expressions
-  grow with the sweeps. The imputed values join back to the full rows once.
+* The incomplete rows' starting state (key, values, missing masks) is
+  written once. Each sweep replays the earlier sweeps' small coefficient
+  sets on it inside the tasks, so a sweep is one pass, nothing is rewritten
+  between sweeps, and the plan does not grow. The imputed values join back
+  to the full rows once.
 """
 
 from __future__ import annotations
@@ -98,18 +99,43 @@ def bayesian_ridge_from_moments(
     return RidgeFit(intercept=float(my - mx @ w), coef=w, alpha=alpha, lambda_=lam)
 
 
-def _gram_pass(d: int, per_target: bool):
+Fits = dict[int, tuple[float, np.ndarray]]
+
+
+def _apply_fits(x: np.ndarray, missing: np.ndarray, fits: Fits) -> np.ndarray:
+    """One sweep: replace missing cells by predictions from the values before it."""
+    d = x.shape[1]
+    new = x.copy()
+    for j, (intercept, coef) in fits.items():
+        others = [k for k in range(d) if k != j]
+        rows = missing[:, j]
+        if rows.any():
+            new[rows, j] = intercept + x[np.ix_(rows, others)] @ coef
+    return new
+
+
+def _replay(x: np.ndarray, missing: np.ndarray, history: list[Fits]) -> tuple[np.ndarray, np.ndarray]:
+    """Values after all sweeps in ``history`` and after all but the last one."""
+    prev = x
+    for fits in history:
+        prev, x = x, _apply_fits(x, missing, fits)
+    return x, prev
+
+
+def _gram_pass(d: int, history: list[Fits] | None):
     """Per-task Gram matrices of [1, x] over rows where each target is observed.
 
-    Emits long rows (target, a, b, value) for the upper triangle, plus one
-    row (target = -2) with the task's largest change of a row since the
-    previous sweep. With ``per_target=False`` the rows are complete and a
-    single matrix (target = -1) is emitted.
+    With ``history`` (incomplete rows), the task first replays the earlier
+    sweeps from the starting values, then emits, for every target column,
+    the upper triangle of its Gram matrix as long rows (target, a, b, value),
+    plus one row (target = -2) with the task's largest change of a row in
+    the last sweep. Without it (complete rows) a single matrix (target = -1)
+    is emitted.
     """
     xs = [f"_x{j}" for j in range(d)]
     ms = [f"_m{j}" for j in range(d)]
-    ps = [f"_p{j}" for j in range(d)]
     iu = np.triu_indices(d + 1)
+    per_target = history is not None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams = np.zeros((d if per_target else 1, d + 1, d + 1))
@@ -118,17 +144,17 @@ def _gram_pass(d: int, per_target: bool):
             if pdf.empty:
                 continue
             x = pdf[xs].to_numpy(dtype=float)
-            z = np.hstack([np.ones((len(x), 1)), x])
             if per_target:
                 missing = pdf[ms].to_numpy(dtype=bool)
-                prev = pdf[ps].to_numpy(dtype=float)
+                x, prev = _replay(x, missing, history)
                 change = np.abs(x - prev).sum(axis=1)
-                if len(change):
-                    max_change = max(max_change, float(np.nanmax(change)))
+                max_change = max(max_change, float(np.max(change)))
+                z = np.hstack([np.ones((len(x), 1)), x])
                 for j in range(d):
                     zj = z[~missing[:, j]]
                     grams[j] += zj.T @ zj
             else:
+                z = np.hstack([np.ones((len(x), 1)), x])
                 grams[0] += z.T @ z
         rows_t, rows_a, rows_b, vals = [], [], [], []
         for j in range(grams.shape[0]):
@@ -152,9 +178,9 @@ def _gram_pass(d: int, per_target: bool):
     return run
 
 
-def _collect_grams(df: DataFrame, d: int, per_target: bool) -> tuple[dict[int, np.ndarray], float]:
+def _collect_grams(df: DataFrame, d: int, history: list[Fits] | None) -> tuple[dict[int, np.ndarray], float]:
     summed = (
-        df.mapInPandas(_gram_pass(d, per_target), "target int, a int, b int, value double")
+        df.mapInPandas(_gram_pass(d, history), "target int, a int, b int, value double")
         .groupBy("target", "a", "b")
         .agg(F.sum("value").alias("value"), F.max("value").alias("peak"))
     )
@@ -171,30 +197,20 @@ def _collect_grams(df: DataFrame, d: int, per_target: bool) -> tuple[dict[int, n
     return grams, max_change
 
 
-def _apply_sweep(cols: Sequence[str], fits: dict[int, tuple[float, np.ndarray]]):
-    """Replace the missing cells of each column by its regression prediction.
-
-    All predictions use the values from before this sweep. The previous
-    values are kept in the ``_p`` columns for the convergence test.
-    """
+def _final_values(cols: Sequence[str], history: list[Fits]):
+    """Replay every sweep on each task's rows and return the imputed values."""
     d = len(cols)
+    xs = [f"_x{j}" for j in range(d)]
     ms = [f"_m{j}" for j in range(d)]
-    ps = [f"_p{j}" for j in range(d)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x = pdf[list(cols)].to_numpy(dtype=float)
+            x = pdf[xs].to_numpy(dtype=float)
             missing = pdf[ms].to_numpy(dtype=bool)
-            new = x.copy()
-            for j, (intercept, coef) in fits.items():
-                others = [k for k in range(d) if k != j]
-                pred = intercept + x[:, others] @ coef
-                rows = missing[:, j]
-                new[rows, j] = pred[rows]
-            out = pdf.copy()
+            x, _ = _replay(x, missing, history)
+            out = pdf.drop(columns=xs + ms)
             for j, c in enumerate(cols):
-                out[ps[j]] = x[:, j]
-                out[c] = new[:, j]
+                out[c] = x[:, j]
             yield out
 
     return run
@@ -241,30 +257,32 @@ def iterative_impute(
     threshold = tol * scale
 
     complete_grams, _ = _collect_grams(
-        complete.select(*[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(cols)]), d, per_target=False
+        complete.select(*[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(cols)]), d, None
     )
     g_complete = complete_grams.get(-1, np.zeros((d + 1, d + 1)))
 
-    # Narrow state: the key, the current values, the missing masks and the
-    # values before the last sweep.
-    state = incomplete.select(
-        *key,
-        *[F.coalesce(F.col(c).cast("double"), F.lit(means[j]).cast("double")).alias(c) for j, c in enumerate(cols)],
-        *[F.col(c).isNull().alias(f"_m{j}") for j, c in enumerate(cols)],
-    )
-    state = state.withColumns({f"_p{j}": F.col(c) for j, c in enumerate(cols)})
-    state = cut_lineage(state)
-
-    for sweep in range(max_iter):
-        view = state.select(
-            *[F.col(c).alias(f"_x{j}") for j, c in enumerate(cols)],
-            *[F.col(f"_m{j}") for j in range(d)],
-            *[F.col(f"_p{j}") for j in range(d)],
+    # Narrow starting state, written once: the key, the starting values
+    # (observed or column mean) and the missing masks. Each sweep replays the
+    # earlier sweeps' small coefficient sets on it inside the tasks, so a
+    # sweep is a single pass and nothing is rewritten between sweeps.
+    state = cut_lineage(
+        incomplete.select(
+            *key,
+            *[
+                F.coalesce(F.col(c).cast("double"), F.lit(means[j]).cast("double")).alias(f"_x{j}")
+                for j, c in enumerate(cols)
+            ],
+            *[F.col(c).isNull().alias(f"_m{j}") for j, c in enumerate(cols)],
         )
-        grams, max_change = _collect_grams(view, d, per_target=True)
-        if sweep > 0 and max_change < threshold:
+    )
+    view = state.select(*[f"_x{j}" for j in range(d)], *[f"_m{j}" for j in range(d)])
+
+    history: list[Fits] = []
+    for sweep in range(max_iter + 1):
+        grams, max_change = _collect_grams(view, d, history)
+        if sweep == max_iter or (sweep > 0 and max_change < threshold):
             break
-        fits = {}
+        fits: Fits = {}
         for j in range(d):
             g = g_complete + grams.get(j, np.zeros((d + 1, d + 1)))
             n = g[0, 0]
@@ -280,7 +298,10 @@ def iterative_impute(
                 yy=g[j + 1, j + 1],
             )
             fits[j] = (fit.intercept, fit.coef)
-        state = cut_lineage(state.mapInPandas(_apply_sweep(cols, fits), state.schema))
+        history.append(fits)
 
+    out_schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in state.schema.fields if f.name in key),
+                            *(f"`{c}` double" for c in cols)])
+    state = state.mapInPandas(_final_values(cols, history), out_schema)
     imputed = incomplete.drop(*cols).join(state.select(*key, *cols), key)
     return untouched.unionByName(imputed.select(*untouched.columns))
