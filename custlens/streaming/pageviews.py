@@ -17,6 +17,8 @@ replayed micro-batch rewrites the same files.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,25 @@ SESSION_GAP = "1799999999 microseconds"
 LATENESS = "4 days"
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Number of state-store partitions for streams started in this block.
+
+    A stream copies the session settings when it starts and keeps this
+    number for the life of its checkpoint, so the setting is restored at once.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def pageview_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of pageview Parquet files as a stream, in arrival order."""
     reader = spark.readStream.schema(PAGEVIEW_SCHEMA)
@@ -53,9 +74,18 @@ def closed_sessions(stream: DataFrame, gap: str = SESSION_GAP, lateness: str = L
 
 
 def start_session_stream(
-    stream: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True, **kwargs
+    stream: DataFrame,
+    sink_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+    **kwargs,
 ) -> StreamingQuery:
-    """Append closed sessions to a Parquet table, checkpointed for restarts."""
+    """Append closed sessions to a Parquet table, checkpointed for restarts.
+
+    ``state_partitions`` sets the number of state-store partitions on the
+    first start (later restarts keep the checkpoint's number).
+    """
     writer = (
         closed_sessions(stream, **kwargs)
         .writeStream.outputMode("append")
@@ -64,7 +94,8 @@ def start_session_stream(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def _write_first_arrivals(clean_path: str):
@@ -84,6 +115,7 @@ def start_pageview_load(
     quarantine_path: str,
     checkpoint_root: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the clean-table and quarantine streams; returns both queries."""
     seen = stream.where(is_valid()).withColumn("_seen", F.current_timestamp())
@@ -106,9 +138,10 @@ def start_pageview_load(
         .option("checkpointLocation", f"{checkpoint_root}/quarantine")
     )
     queries = []
-    for w in (clean_writer, quarantine_writer):
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
+    with _state_partitions(stream.sparkSession, state_partitions):
+        for w in (clean_writer, quarantine_writer):
+            w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+            queries.append(w.start())
     return queries
 
 
