@@ -148,13 +148,15 @@ def usage_features(prepared: DataFrame) -> DataFrame:
     )
 
 
-def dynamic_churn_rates(panel: DataFrame) -> DataFrame:
+def dynamic_churn_rates(panel: DataFrame, keep_all_months: bool = False) -> DataFrame:
     """New, lost and at-risk customers and the churn rate per month.
 
-    Only months with both joiners and churners are kept. Joiners (by joining
-    month) and churned rows (by month) come from one pass and one grouped
-    aggregation; the running totals are windows over that month table, whose
-    size is the number of months.
+    Only months with both joiners and churners are kept, unless
+    ``keep_all_months`` (then every month with joiners or churners stays, and
+    a month without churners has rate 0, which gives no lifetime value).
+    Joiners (by joining month) and churned rows (by month) come from one pass
+    and one grouped aggregation; the running totals are windows over that
+    month table, whose size is the number of months.
     """
     roles = F.array(
         F.struct(F.col("month_of_joining").alias("month"), F.lit(True).alias("joining")),
@@ -169,8 +171,9 @@ def dynamic_churn_rates(panel: DataFrame) -> DataFrame:
             F.count_distinct(F.when(F.col("joining"), F.col("customer_id"))).alias("n_new"),
             F.count_if(~F.col("joining") & (F.col("churn_value") == 1)).alias("n_lost"),
         )
-        .where((F.col("n_new") > 0) & (F.col("n_lost") > 0))
     )
+    both = (F.col("n_new") > 0) & (F.col("n_lost") > 0)
+    months = months.where((F.col("n_new") > 0) | (F.col("n_lost") > 0) if keep_all_months else both)
     w = Window.orderBy("month")
     total = F.sum("n_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.coalesce(
         F.sum("n_lost").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)

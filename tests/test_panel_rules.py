@@ -147,3 +147,12 @@ def test_usage_features_mask_then_median(spark):
     out = sorted(r["total_arpu"] for r in add_usage_features(df.where(F.col("arpu").isNotNull())).collect())
     assert out == pytest.approx([1.0, 2.0, 2.0, 4.0])
     assert {r["num_services"] for r in add_usage_features(df).collect()} == {1}
+
+
+def test_churn_rates_keep_all_months_option(spark):
+    rows = [(f"j{m}_{i}", m, m, 0) for m, n in ((1, 10), (2, 5), (3, 5)) for i in range(n)]
+    rows += [(f"l{m}_{i}", m, 99, 1) for m, n in ((1, 2), (3, 4)) for i in range(n)]
+    df = spark.createDataFrame(rows, "customer_id string, month int, month_of_joining int, churn_value int")
+    out = {r["month"]: r for r in dynamic_churn_rates(df, keep_all_months=True).collect()}
+    assert [out[m]["n_total"] for m in (1, 2, 3)] == [10, 13, 18]
+    assert out[2]["churn_rate"] == 0.0
