@@ -179,36 +179,35 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of numeric columns.
 
-    Quartiles are exact and linearly interpolated at p * (count - 1).
+    Quartiles are exact and linearly interpolated at p * (count - 1). The
+    columns are unpivoted to (column, value) rows and summarized by one
+    grouped aggregation, one group per column.
     """
-    cols = cols or [c for c, t in _types(df) if t in NUMERIC_TYPES]
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"_n{i}"),
-            F.avg(x).alias(f"_m{i}"),
-            F.stddev_samp(x).alias(f"_s{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").alias("count"),
-            F.col(f"_m{i}").alias("mean"),
-            F.col(f"_s{i}").alias("std"),
-            F.col(f"_lo{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("q25"),
-            F.col(f"_q{i}")[1].alias("q50"),
-            F.col(f"_q{i}")[2].alias("q75"),
-            F.col(f"_hi{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return _rows_from_wide(wide, structs)
+    cols = list(cols or [c for c, t in _types(df) if t in NUMERIC_TYPES])
+    entries = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
+    )
+    long = df.select(F.explode(entries).alias("_e")).select("_e.*")
+    g = long.groupBy("i").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        F.max("v").alias("max"),
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return g.select(
+        F.element_at(names, F.col("i") + 1).alias("column_name"),
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("_q")[0].alias("q25"),
+        F.col("_q")[1].alias("q50"),
+        F.col("_q")[2].alias("q75"),
+        "max",
+    )
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = DEFAULT_PROBS) -> DataFrame:

@@ -95,16 +95,32 @@ def welch_t_tests(df: DataFrame, flags: dict[str, tuple[F.Column, F.Column]], va
     return out.withColumn("p_value", p)
 
 
-def chi_square_tests(df: DataFrame, variables: Sequence[str], target: str, alpha: float = 0.05) -> DataFrame:
+def chi_square_tests(
+    df: DataFrame,
+    variables: Sequence[str],
+    target: str,
+    alpha: float = 0.05,
+    level: dict[str, str] | None = None,
+) -> DataFrame:
     """Chi-square test of association of each variable with ``target`` on full tables.
 
     Rows are unpivoted to (variable, level, target) and counted in one
     grouped pass. Expected counts cover every level-by-target cell, the
     empty ones included; with one degree of freedom Yates' correction is
     applied. The grid is built per variable from its level and target
-    margins, so its size is levels x target values, never rows.
+    margins, so its size is levels x target values, never rows. ``level``
+    maps a variable to one of its levels to test that level against all
+    the others instead of the full table.
     """
-    entries = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("string").alias("level")) for v in variables])
+    level = level or {}
+
+    def levels_of(v: str):
+        x = F.col(v).cast("string")
+        if v not in level:
+            return x
+        return F.when(x.isNull(), F.lit(None)).when(x == F.lit(level[v]), x).otherwise(F.lit("other"))
+
+    entries = F.array(*[F.struct(F.lit(v).alias("variable"), levels_of(v).alias("level")) for v in variables])
     long = df.select(F.explode(entries).alias("_e"), F.col(target).alias("_t")).select("_e.*", "_t")
     observed = (
         long.where(F.col("level").isNotNull() & F.col("_t").isNotNull())

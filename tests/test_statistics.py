@@ -70,3 +70,10 @@ def test_chatterjee_identity_and_constant(spark):
     out = {(r["x"], r["y"]): r["xi"] for r in chatterjee_screen(df, ["x", "y", "z"], ["k"], partitions=3).collect()}
     assert out[("x", "y")] == pytest.approx(0.5)
     assert out[("x", "z")] == pytest.approx(1.0)
+
+
+def test_chi_square_one_level_against_the_rest(spark):
+    rows = [("a", 0), ("a", 1), ("b", 1), ("b", 1), ("c", 0), ("c", 0), ("c", 1), (None, 0)]
+    df = spark.createDataFrame(rows, "v string, churn int")
+    r = chi_square_tests(df, ["v"], "churn", level={"v": "c"}).collect()[0]
+    assert (r["n"], r["n_levels"], r["dof"]) == (7, 2, 1)
