@@ -211,15 +211,20 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = DEFAULT_PROBS) -> DataFrame:
-    """Exact quantiles, linearly interpolated at p * (n - 1) of the sorted non-null values."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    wide = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"_q{i}") for i, c in enumerate(cols)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("p"), F.col(f"_q{i}")[j].alias("value"))
-        for i, c in enumerate(cols)
-        for j, p in enumerate(probs)
-    ]
-    return _rows_from_wide(wide, structs)
+    """Exact quantiles, linearly interpolated at p * (n - 1) of the sorted non-null values.
+
+    Computed by ranking distinct values over range partitions, so no task
+    holds all values of a column; a column without values gives null.
+    """
+    from custlens.operators.stats import exact_quantiles
+
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    long = df.select(F.explode(entries).alias("_e")).select("_e.*")
+    found = exact_quantiles(long, ["column_name"], probs)
+    grid = df.sparkSession.createDataFrame(
+        [(c, float(p)) for c in cols for p in probs], "column_name string, p double"
+    )
+    return grid.join(found, ["column_name", "p"], "left").select("column_name", "p", "value")
 
 
 def approx_quantile_table(

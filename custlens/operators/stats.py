@@ -369,3 +369,55 @@ def chatterjee_screen(
         )
         .withColumn("strong", F.col("xi") > threshold)
     )
+
+
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+    """Exact quantiles of ``v`` per ``keys``, linearly interpolated at p * (n - 1).
+
+    Unlike a percentile aggregate, no task holds all distinct values of a
+    group: each distinct value is counted once (combined map-side), the
+    distinct values are range partitioned, and each one learns the ranks it
+    covers from the running count within its range plus the range offsets.
+    The two values around each target rank are then picked and interpolated.
+    Returns (keys..., p, value); a group without values gives no rows.
+    """
+    spark = long.sparkSession
+    keys = list(keys)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = long.where(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("cnt"))
+    ranged = cut_lineage(
+        counts.repartitionByRange(partitions, *keys, "v").withColumn("pid", F.spark_partition_id())
+    )
+    local = ranged.withColumn(
+        "before",
+        F.coalesce(
+            F.sum("cnt").over(Window.partitionBy(*keys, "pid").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+    totals = ranged.groupBy(*keys, "pid").agg(F.sum("cnt").alias("total"))
+    offsets = totals.withColumn(
+        "offset",
+        F.coalesce(
+            F.sum("total").over(Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).withColumn("n", F.sum("total").over(Window.partitionBy(*keys)))
+    # One row per (group, range): its size is the number of groups times ranges.
+    ranked = local.join(F.broadcast(offsets.select(*keys, "pid", "offset", "n")), [*keys, "pid"]).withColumn(
+        "start", F.col("offset") + F.col("before")
+    )
+    targets = F.array(*[F.lit(float(p)) for p in probs])
+    h = F.col("p") * (F.col("n") - 1)
+    lo, hi = F.floor(h), F.ceil(h)
+    def covers(k):
+        return (k >= F.col("start")) & (k < F.col("start") + F.col("cnt"))
+
+    picks = (
+        ranked.select(*keys, "v", "start", "cnt", "n", F.explode(targets).alias("p"))
+        .where(covers(lo) | covers(hi))
+        .select(*keys, "p", "n", F.when(covers(lo), F.col("v")).alias("lo_v"), F.when(covers(hi), F.col("v")).alias("hi_v"))
+    )
+    agg = picks.groupBy(*keys, "p", "n").agg(F.max("lo_v").alias("lo_v"), F.max("hi_v").alias("hi_v"))
+    frac = h - F.floor(h)
+    return agg.select(*keys, "p", (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * frac).alias("value"))

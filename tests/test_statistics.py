@@ -77,3 +77,14 @@ def test_chi_square_one_level_against_the_rest(spark):
     df = spark.createDataFrame(rows, "v string, churn int")
     r = chi_square_tests(df, ["v"], "churn", level={"v": "c"}).collect()[0]
     assert (r["n"], r["n_levels"], r["dof"]) == (7, 2, 1)
+
+
+def test_exact_quantiles_by_range_partitions(spark):
+    from custlens.operators.stats import exact_quantiles
+
+    rows = [("a", 1.0), ("a", 2.0), ("a", 4.0), ("a", 10.0), ("a", None), ("b", 5.0), ("c", 3.0), ("c", 3.0), ("c", 7.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    want = {("a", 0.25): 1.75, ("a", 0.9): 8.2, ("b", 0.25): 5.0, ("b", 0.9): 5.0, ("c", 0.25): 3.0, ("c", 0.9): 6.2}
+    for parts in (1, 2, 5):
+        got = {(r["k"], r["p"]): r["value"] for r in exact_quantiles(df, ["k"], [0.25, 0.9], partitions=parts).collect()}
+        assert got == pytest.approx(want)
