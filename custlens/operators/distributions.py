@@ -97,9 +97,10 @@ def box_summary(df: DataFrame, columns: Sequence[str], group: str | None = None)
     """Quartiles, whiskers and outlier counts per column, overall and per group.
 
     Rows are unpivoted to (column, group, value) with the overall group 'all'
-    added, quartiles are one grouped aggregate, and the fences (one row per
-    column and group) are joined back by broadcast for a second pass that
-    finds the whiskers and counts outliers.
+    added; quartiles come from ranking distinct values over range partitions
+    (no task holds a whole group), and the fences (one row per column and
+    group) are joined back by broadcast for a second pass that finds the
+    whiskers and counts outliers.
     """
     groups = [F.lit("all")]
     if group is not None:
@@ -112,14 +113,16 @@ def box_summary(df: DataFrame, columns: Sequence[str], group: str | None = None)
     long = df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*").where(
         F.col("v").isNotNull() & F.col("group").isNotNull()
     )
-    quart = long.groupBy("column_name", "group").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+    from custlens.operators.stats import exact_quantiles
+
+    sizes = long.groupBy("column_name", "group").agg(F.count(F.lit(1)).alias("n"))
+    qs = (
+        exact_quantiles(long, ["column_name", "group"], [0.25, 0.5, 0.75])
+        .groupBy("column_name", "group")
+        .agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in
+               ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     )
-    quart = quart.select(
-        "column_name", "group", "n",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = sizes.join(qs, ["column_name", "group"]).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     fenced = long.join(F.broadcast(quart), ["column_name", "group"])

@@ -180,33 +180,34 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of numeric columns.
 
     Quartiles are exact and linearly interpolated at p * (count - 1). The
-    columns are unpivoted to (column, value) rows and summarized by one
-    grouped aggregation, one group per column.
+    columns are unpivoted to (column, value) rows: moments come from one
+    grouped aggregation and quartiles from ranking distinct values over
+    range partitions, so no task holds a whole column.
     """
+    from custlens.operators.stats import exact_quantiles
+
     cols = list(cols or [c for c, t in _types(df) if t in NUMERIC_TYPES])
     entries = F.array(
         *[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
     )
     long = df.select(F.explode(entries).alias("_e")).select("_e.*")
-    g = long.groupBy("i").agg(
+    moments = long.groupBy("i").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("v").alias("max"),
     )
+    quartiles = (
+        exact_quantiles(long, ["i"], [0.25, 0.5, 0.75])
+        .groupBy("i")
+        .agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in
+               ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    )
     names = F.array(*[F.lit(c) for c in cols])
-    return g.select(
+    return moments.join(quartiles, "i", "left").select(
         F.element_at(names, F.col("i") + 1).alias("column_name"),
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-        "max",
+        "count", "mean", "std", "min", "q25", "q50", "q75", "max",
     )
 
 
