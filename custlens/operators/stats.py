@@ -421,3 +421,11 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
     agg = picks.groupBy(*keys, "p", "n").agg(F.max("lo_v").alias("lo_v"), F.max("hi_v").alias("hi_v"))
     frac = h - F.floor(h)
     return agg.select(*keys, "p", (F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * frac).alias("value"))
+
+
+def quantile_scalars(df: DataFrame, cols: Sequence[str], p: float) -> dict[str, float | None]:
+    """The exact p-quantile of each column, as driver-side scalars (one per column)."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    long = df.select(F.explode(entries).alias("_e")).select("_e.*")
+    found = {r["column_name"]: r["value"] for r in exact_quantiles(long, ["column_name"], [p]).collect()}
+    return {c: found.get(c) for c in cols}

@@ -19,7 +19,8 @@ The chain, on a cleaned panel (one row per customer and month):
 * ``customer_summary``: one row per customer.
 
 Scale: every global parameter (a mean, quantiles, medians, ranges) is a
-one-row aggregate fetched as scalars; the month-level churn-rate table is
+small aggregate fetched as scalars (quantiles by ranking distinct values
+over range partitions, so no task holds a whole column); the month-level churn-rate table is
 broadcast, its size being the number of months. All per-customer work is
 windows and one aggregation partitioned by ``customer_id``, so it runs on a
 single shuffle. A customer has at most one row per month, so no customer
@@ -40,6 +41,7 @@ from custlens.functions.columns import (
     strict_sum,
     yes_flag,
 )
+from custlens.operators.stats import quantile_scalars
 from custlens.plans.panel_cleaning import APPLICABLE_FLAG, CLEAN_PANEL_RULES_CTE, rule_cleaned_panel
 from custlens.sources.panel import BILLABLE_OUTGOING_COLUMNS, SERVICE_FLAGS, SERVICES
 
@@ -134,11 +136,9 @@ def add_usage_features(prepared: DataFrame) -> DataFrame:
             "num_services": sum((yes_flag(c) for c in SERVICES), F.lit(0)),
         }
     )
-    q = one_row(df.agg(*[F.percentile(c, OUTLIER_QUANTILE).alias(c) for c in USAGE_TOTALS]))
+    q = quantile_scalars(df, USAGE_TOTALS, OUTLIER_QUANTILE)
     masked = {c: F.when(F.col(c) > F.lit(q[c]), F.lit(None).cast("double")).otherwise(F.col(c)) for c in USAGE_TOTALS}
-    medians = one_row(df.select(*[masked[c].alias(c) for c in USAGE_TOTALS]).agg(
-        *[F.median(c).alias(c) for c in USAGE_TOTALS]
-    ))
+    medians = quantile_scalars(df.select(*[masked[c].alias(c) for c in USAGE_TOTALS]), USAGE_TOTALS, 0.5)
     return df.withColumns({c: F.coalesce(masked[c], F.lit(medians[c]).cast("double")) for c in USAGE_TOTALS})
 
 
@@ -354,7 +354,7 @@ def segment_kpis(summary: DataFrame) -> DataFrame:
 
 def churn_category_mix(summary: DataFrame, high_quantile: float = 0.75) -> DataFrame:
     """Churn categories of late churners and of high-value early churners."""
-    q = one_row(summary.agg(F.percentile("cltv", high_quantile).alias("q")))["q"]
+    q = quantile_scalars(summary, ["cltv"], high_quantile)["cltv"]
     high = F.col("cltv") > F.lit(q) if q is not None else F.lit(False)
     groups = F.array(
         F.when(F.col("customer_segment") == "churned", F.lit("late_churners")),
@@ -384,7 +384,7 @@ def value_tiers(summary: DataFrame, high: float = 0.75, low: float = 0.25) -> Da
     ``above_low_cut`` is the set above the low cut-off (what a report labelled
     as low value in error); ``is_low`` is its complement among valued customers.
     """
-    q = one_row(summary.agg(F.percentile("cltv", F.array(F.lit(high), F.lit(low))).alias("q")))["q"] or [None, None]
+    q = [quantile_scalars(summary, ["cltv"], high)["cltv"], quantile_scalars(summary, ["cltv"], low)["cltv"]]
     valued = summary.where(F.col("cltv").isNotNull())
     return valued.select(
         "customer_id",
