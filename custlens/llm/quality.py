@@ -26,20 +26,22 @@ SCALE = 20.0
 #: Learn from about this many labelled documents, drawn by a hash of their ids.
 SAMPLE_DOCUMENTS = 8_000
 SHARDS = 8
-EPOCHS = 4
+EPOCHS = 8
 #: Learning rate, its damping, and the L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 0.05, 0.01
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For ranges of rows: the first row, the features of all n-grams, each row's bounds in them.
 
     Every word yields two entries, itself and the pair with the word before
-    it; the first word of a text pairs with nothing.
+    it; the first word of a text pairs with nothing. A word that repeats the
+    one before it is the same pair whatever the word is.
     """
     for first, words, bounds in hashed_words(column, WORDS_AND_SYMBOLS):
         pairs = words.copy()
         pairs[1:] += words[:-1] * np.uint64(3)
+        pairs[1:][words[1:] == words[:-1]] = 1
         starts = bounds[:-1][bounds[:-1] < bounds[1:]]
         pairs[starts] = words[starts]
         grams = np.column_stack([words, mix(pairs)]).ravel()
