@@ -9,8 +9,8 @@ keys bring all such pairs together.
 No step lists all pairs of a group. Copies are folded into one row first.
 Shingles that no other candidate holds bound the similarity that a document
 can reach with anyone, which settles most candidates without a comparison;
-the rest link to the most typical member of their bucket, and only members
-of different components that could still be similar are compared after that.
+the rest are compared with one or two leaders of their bucket, and what is
+still apart after that only with others that share its rarest shingles.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlens.context import cut_lineage, table_path
@@ -206,47 +206,83 @@ def _candidate_sets(rows: DataFrame, members: DataFrame, words: int, percent: in
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough confirmed links (a, b) to connect all candidates that links connect."""
+    """Enough confirmed links (a, b) to connect all candidates that links connect.
+
+    Every member of a bucket is compared with one leader: first with one that
+    the key picks, so that a document meets many others over its keys, then
+    with the member that found the most links. What is left in buckets of
+    several components is compared by its rarest shingles.
+    """
     members = cut_lineage(members)
+    stars = _stars(members, F.xxhash64("key", "rep"), percent)
+    links = cut_lineage(_confirmed(stars, sets, percent))
+    still_open = _open_buckets(members, links, percent)
+    hubs = _stars(still_open, F.col("degree"), percent).join(stars, ["a", "b"], "left_anti")
+    links = cut_lineage(links.unionByName(_confirmed(hubs, sets, percent)))
+    still_open = _open_buckets(members, links, percent).select("rep", "component").distinct()
+    return links.unionByName(_confirmed(_prefix_pairs(sets.join(still_open, "rep"), percent), sets, percent))
+
+
+def _stars(members: DataFrame, priority: Column, percent: int) -> DataFrame:
+    """Pairs of each member with the leader of its bucket, if they can be similar at all."""
+    leaders = members.groupBy("key").agg(F.max(F.struct(priority.alias("p"), "rep", "n", "usable")).alias("top"))
     # |A & B| <= min(usable), and similarity p means |A & B| * (1 + p) >= p * (|A| + |B|).
     possible = f"{100 + percent} * least(x.usable, y.usable) >= {percent} * (x.n + y.n)"
-    typical = members.groupBy("key").agg(
-        F.max(F.struct((F.col("usable") / F.col("n")).alias("share"), "rep", "n", "usable")).alias("top")
-    )
-    stars = (
+    return (
         members.alias("x")
-        .join(typical.select("key", "top.rep", "top.n", "top.usable").alias("y"), "key")
+        .join(leaders.select("key", "top.rep", "top.n", "top.usable").alias("y"), "key")
         .where(f"x.rep != y.rep and {possible}")
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
         .distinct()
     )
-    first = cut_lineage(_confirmed(stars, sets, percent))
-    found = connected_components(first, "a", "b")
-    labelled = members.join(found, F.col("rep") == F.col("node"), "left").select(
-        "key", "rep", "n", "usable", F.coalesce("component", "rep").alias("component")
+
+
+def _open_buckets(members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets that hold several components, with their component and number of links."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    known = connected_components(links, "a", "b").join(degrees, "node")
+    labelled = cut_lineage(
+        members.join(known, F.col("rep") == F.col("node"), "left").select(
+            "key", "rep", "n", "usable", F.coalesce("component", "rep").alias("component"), "degree"
+        )
     )
-    labelled = cut_lineage(labelled)
-    # A bucket is open if a member could reach the best usable count of another component in it.
-    open_keys = (
-        labelled.groupBy("key", "component")
-        .agg(F.max("usable").alias("usable"), F.min("n").alias("n"))
-        .groupBy("key")
-        .agg(F.count("*").alias("components"), F.max("usable").alias("best"), F.min("n").alias("least"))
-        .where("components > 1")
+    several = (
+        labelled.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("usable").alias("best"), F.min("n").alias("least"))
+        .where("low != high")
     )
-    left_over = labelled.join(open_keys, "key").where(
-        f"{100 + percent} * least(usable, best) >= {percent} * (n + least)"
+    return labelled.join(several, "key").where(f"{100 + percent} * least(usable, best) >= {percent} * (n + least)")
+
+
+def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share one of their rarest shingles.
+
+    Sets that must have k shingles in common share one among the first
+    |A| - k + 1 and |B| - k + 1 of any common order. With rare shingles
+    first, versions of a text meet only over the edits that they share.
+    """
+    size = F.size("shingles")
+    longest = size - F.ceil(size * percent / 100) + 1
+    shingles = sets.select("rep", "component", size.alias("n"), longest.alias("longest"), F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    order = Window.partitionBy("rep").orderBy("holders", "shingle")
+    # Shingles of one holder come first in the order and meet nothing.
+    prefix = (
+        shingles.join(holders, "shingle", "left")
+        .withColumn("holders", F.coalesce("holders", F.lit(1)))
+        .withColumn("place", F.row_number().over(order))
+        .where("place <= longest and holders > 1")
+        .select("shingle", "rep", "component", "n", "place")
     )
-    left_over = cut_lineage(left_over.select("key", "rep", "n", "usable", "component"))
-    across = (
-        left_over.alias("x")
-        .join(left_over.alias("y"), "key")
-        .where(f"x.component < y.component and {possible}")
+    prefix = cut_lineage(prefix)
+    common = f"ceil({percent} * (x.n + y.n) / {100 + percent})"
+    return (
+        prefix.alias("x")
+        .join(prefix.alias("y"), "shingle")
+        .where(f"x.component < y.component and x.place <= x.n - {common} + 1 and y.place <= y.n - {common} + 1")
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
         .distinct()
-        .join(stars, ["a", "b"], "left_anti")
     )
-    return first.unionByName(_confirmed(across, sets, percent))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
