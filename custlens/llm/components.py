@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from custlens.context import cut_lineage, one_row
 
+LINKS_PER_TASK = 50_000
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """The smallest node that each linked node can reach.
@@ -33,7 +35,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if state["n"] == 0 or state == seen:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = state
-        edges = cut_lineage(_small_star(_large_star(edges)).distinct())
+        # Few links need few tasks, and links never become more.
+        tasks = 1 + state["n"] // LINKS_PER_TASK
+        closer = _large_star(edges.coalesce(tasks)).coalesce(tasks)
+        edges = cut_lineage(_small_star(closer).distinct().coalesce(tasks))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ keys bring all such pairs together.
 No step lists all pairs of a group. Copies are folded into one row first.
 Shingles that no other candidate holds bound the similarity that a document
 can reach with anyone, which settles most candidates without a comparison;
-the rest are compared with one or two leaders of their bucket, and what is
+the rest are compared with the leaders of their buckets, and what is
 still apart after that only with others that share its rarest shingles.
 """
 
@@ -20,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlens.context import cut_lineage, table_path
@@ -208,24 +208,19 @@ def _candidate_sets(rows: DataFrame, members: DataFrame, words: int, percent: in
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough confirmed links (a, b) to connect all candidates that links connect.
 
-    Every member of a bucket is compared with one leader: first with one that
-    the key picks, so that a document meets many others over its keys, then
-    with the member that found the most links. What is left in buckets of
-    several components is compared by its rarest shingles.
+    Every member of a bucket is compared with one leader that the key picks,
+    so that a document meets many others over its keys. What is left in
+    buckets of several components is compared by its rarest shingles.
     """
     members = cut_lineage(members)
-    stars = _stars(members, F.xxhash64("key", "rep"), percent)
-    links = cut_lineage(_confirmed(stars, sets, percent))
-    still_open = _open_buckets(members, links, percent)
-    hubs = _stars(still_open, F.col("degree"), percent).join(stars, ["a", "b"], "left_anti")
-    links = cut_lineage(links.unionByName(_confirmed(hubs, sets, percent)))
+    links = cut_lineage(_confirmed(_stars(members, percent), sets, percent))
     still_open = _open_buckets(members, links, percent).select("rep", "component").distinct()
     return links.unionByName(_confirmed(_prefix_pairs(sets.join(still_open, "rep"), percent), sets, percent))
 
 
-def _stars(members: DataFrame, priority: Column, percent: int) -> DataFrame:
+def _stars(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of each member with the leader of its bucket, if they can be similar at all."""
-    leaders = members.groupBy("key").agg(F.max(F.struct(priority.alias("p"), "rep", "n", "usable")).alias("top"))
+    leaders = members.groupBy("key").agg(F.max(F.struct(F.xxhash64("key", "rep"), "rep", "n", "usable")).alias("top"))
     # |A & B| <= min(usable), and similarity p means |A & B| * (1 + p) >= p * (|A| + |B|).
     possible = f"{100 + percent} * least(x.usable, y.usable) >= {percent} * (x.n + y.n)"
     return (
@@ -238,12 +233,11 @@ def _stars(members: DataFrame, priority: Column, percent: int) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Members of buckets that hold several components, with their component and number of links."""
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    known = connected_components(links, "a", "b").join(degrees, "node")
+    """Members of buckets that hold several components, with their component."""
+    known = connected_components(links, "a", "b")
     labelled = cut_lineage(
         members.join(known, F.col("rep") == F.col("node"), "left").select(
-            "key", "rep", "n", "usable", F.coalesce("component", "rep").alias("component"), "degree"
+            "key", "rep", "n", "usable", F.coalesce("component", "rep").alias("component")
         )
     )
     several = (
