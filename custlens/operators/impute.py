@@ -103,14 +103,17 @@ Fits = dict[int, tuple[float, np.ndarray]]
 
 
 def _apply_fits(x: np.ndarray, missing: np.ndarray, fits: Fits) -> np.ndarray:
-    """One sweep: replace missing cells by predictions from the values before it."""
+    """One sweep: replace missing cells column by column, each predicted from the columns updated before it.
+
+    Predicting all columns from the previous sweep instead can diverge.
+    """
     d = x.shape[1]
     new = x.copy()
     for j, (intercept, coef) in fits.items():
         others = [k for k in range(d) if k != j]
         rows = missing[:, j]
         if rows.any():
-            new[rows, j] = intercept + x[np.ix_(rows, others)] @ coef
+            new[rows, j] = intercept + new[np.ix_(rows, others)] @ coef
     return new
 
 
@@ -132,8 +135,6 @@ def _gram_pass(d: int, history: list[Fits] | None):
     the last sweep. Without it (complete rows) a single matrix (target = -1)
     is emitted.
     """
-    xs = [f"_x{j}" for j in range(d)]
-    ms = [f"_m{j}" for j in range(d)]
     iu = np.triu_indices(d + 1)
     per_target = history is not None
 
@@ -143,9 +144,9 @@ def _gram_pass(d: int, history: list[Fits] | None):
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[xs].to_numpy(dtype=float)
+            x = np.stack(pdf["_x"]).astype(float)
             if per_target:
-                missing = pdf[ms].to_numpy(dtype=bool)
+                missing = np.stack(pdf["_m"]).astype(bool)
                 x, prev = _replay(x, missing, history)
                 change = np.abs(x - prev).sum(axis=1)
                 max_change = max(max_change, float(np.max(change)))
@@ -199,16 +200,14 @@ def _collect_grams(df: DataFrame, d: int, history: list[Fits] | None) -> tuple[d
 
 def _final_values(cols: Sequence[str], history: list[Fits]):
     """Replay every sweep on each task's rows and return the imputed values."""
-    d = len(cols)
-    xs = [f"_x{j}" for j in range(d)]
-    ms = [f"_m{j}" for j in range(d)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x = pdf[xs].to_numpy(dtype=float)
-            missing = pdf[ms].to_numpy(dtype=bool)
-            x, _ = _replay(x, missing, history)
-            out = pdf.drop(columns=xs + ms)
+            out = pdf.drop(columns=["_x", "_m"])
+            if pdf.empty:
+                yield out.assign(**{c: np.zeros(0) for c in cols})
+                continue
+            x, _ = _replay(np.stack(pdf["_x"]).astype(float), np.stack(pdf["_m"]).astype(bool), history)
             for j, c in enumerate(cols):
                 out[c] = x[:, j]
             yield out
@@ -237,9 +236,9 @@ def iterative_impute(
     if d == 0:
         return df
     scope = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    any_missing = None
-    for c in cols:
-        any_missing = F.col(c).isNull() if any_missing is None else any_missing | F.col(c).isNull()
+    # One test of an array: a long chain of null tests multiplies in the optimizer.
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    any_missing = F.exists(values, lambda x: x.isNull())
     base = df.withColumn("_scope", scope).withColumn("_incomplete", F.col("_scope") & any_missing)
     untouched = base.where(~F.col("_incomplete")).drop("_scope", "_incomplete")
     incomplete = base.where(F.col("_incomplete")).drop("_scope", "_incomplete")
@@ -257,7 +256,7 @@ def iterative_impute(
     threshold = tol * scale
 
     complete_grams, _ = _collect_grams(
-        complete.select(*[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(cols)]), d, None
+        complete.select(values.alias("_x")), d, None
     )
     g_complete = complete_grams.get(-1, np.zeros((d + 1, d + 1)))
 
@@ -268,14 +267,11 @@ def iterative_impute(
     state = cut_lineage(
         incomplete.select(
             *key,
-            *[
-                F.coalesce(F.col(c).cast("double"), F.lit(means[j]).cast("double")).alias(f"_x{j}")
-                for j, c in enumerate(cols)
-            ],
-            *[F.col(c).isNull().alias(f"_m{j}") for j, c in enumerate(cols)],
+            F.zip_with(values, F.array(*[F.lit(float(m)) for m in means]), lambda x, mean: F.coalesce(x, mean)).alias("_x"),
+            F.transform(values, lambda x: x.isNull()).alias("_m"),
         )
     )
-    view = state.select(*[f"_x{j}" for j in range(d)], *[f"_m{j}" for j in range(d)])
+    view = state.select("_x", "_m")
 
     history: list[Fits] = []
     for sweep in range(max_iter + 1):

@@ -64,7 +64,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"_z{i}").alias("n_null"),
-            (F.lit(100.0) * F.col(f"_z{i}") / F.col("_n")).alias("null_pct"),
+            (F.try_divide(F.lit(100.0) * F.col(f"_z{i}"), F.col("_n"))).alias("null_pct"),
         )
         for i, c in enumerate(cols)
     ]
@@ -87,7 +87,7 @@ def null_profile_by(df: DataFrame, by: str) -> DataFrame:
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"_z{i}").alias("n_null"),
-            (F.lit(100.0) * F.col(f"_z{i}") / F.col("_n")).alias("pct_of_all"),
+            (F.try_divide(F.lit(100.0) * F.col(f"_z{i}"), F.col("_n"))).alias("pct_of_all"),
         )
         for i, c in enumerate(cols)
     ]
@@ -168,11 +168,12 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sorted distinct non-null values of each column (code-point order).
 
     Values are de-duplicated by a shuffle on (column, value) before the list
-    is built, so each list holds one entry per distinct value.
+    is built, so each list holds one entry per distinct value. A column
+    without any value has an empty list.
     """
-    distinct = long_values(df, cols).where(F.col("value").isNotNull()).distinct()
+    distinct = long_values(df, cols).distinct()
     return distinct.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_values"), F.sort_array(F.collect_list("value")).alias("values")
+        F.count("value").alias("n_values"), F.sort_array(F.collect_list("value")).alias("values")
     )
 
 

@@ -43,7 +43,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.regr_syy("y", "x").alias("syy"),
     )
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    # Rounding can carry the ratio just past 1.
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / denom)))
     col_a = F.array(*[F.lit(a) for a, _ in pairs])
     col_b = F.array(*[F.lit(b) for _, b in pairs])
     return moments.select(
@@ -110,7 +111,8 @@ def chi_square_tests(
     applied. The grid is built per variable from its level and target
     margins, so its size is levels x target values, never rows. ``level``
     maps a variable to one of its levels to test that level against all
-    the others instead of the full table.
+    the others instead of the full table. A variable without any value keeps
+    its row, with n 0 and null statistics.
     """
     level = level or {}
 
@@ -147,6 +149,8 @@ def chi_square_tests(
         F.when(dof > 0, F.col("_chi2")).alias("chi2"),
         dof.cast("bigint").alias("dof"),
     )
+    asked = df.sparkSession.createDataFrame([(v,) for v in variables], "variable string")
+    stats = asked.join(stats, "variable", "left").fillna(0, ["n", "n_levels", "dof"])
     p = F.when(F.col("dof") > 0, regularized_gamma_q(F.col("dof") / 2, F.col("chi2") / 2))
     return stats.withColumn("p_value", p).withColumn("significant", F.col("p_value") < alpha)
 

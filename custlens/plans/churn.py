@@ -149,7 +149,7 @@ def negative_revenue_report(panel: DataFrame) -> DataFrame:
     ).select(
         "n_rows",
         "n_negative",
-        (F.lit(100.0) * F.col("n_negative") / F.col("n_rows")).alias("negative_pct"),
+        (F.try_divide(F.lit(100.0) * F.col("n_negative"), F.col("n_rows"))).alias("negative_pct"),
         "n_negative_churn",
         F.when(F.col("n_negative") > 0, F.lit(100.0) * F.col("n_negative_churn") / F.col("n_negative")).alias(
             "negative_churn_pct"
@@ -195,28 +195,47 @@ def group_size_distribution(panel: DataFrame, by: str = "customer_id") -> DataFr
     return dist.withColumn("share", F.col("n_customers") / total)
 
 
-MAX_ONE_HOT_LEVELS = 10_000
+def retention_cohorts(panel: DataFrame) -> DataFrame:
+    """How many customers of each joining cohort remain after every further month.
+
+    A customer's cohort is the joining month on their earliest row. Every
+    cohort has a row per month up to the panel's last, also where it has no
+    customers left.
+    """
+    joined = panel.groupBy("customer_id").agg(F.min_by("month_of_joining", "month").alias("cohort"))
+    # One row per cohort and month: the calendar bounds all tables from here on.
+    monthly = (
+        panel.join(joined, "customer_id")
+        .groupBy("cohort", "month")
+        .agg(F.count_if(F.col("churn_value") == 0).alias("n_active"), F.count_if(_churned()).alias("n_churned"))
+    )
+    last = panel.agg(F.max("month").alias("last"))
+    sizes = joined.where("cohort is not null").groupBy("cohort").agg(F.count(F.lit(1)).alias("n_customers"))
+    grid = sizes.join(F.broadcast(last), F.col("cohort") <= F.col("last")).select(
+        "cohort", "n_customers", F.explode(F.sequence("cohort", "last")).alias("month")
+    )
+    counted = grid.join(monthly, ["cohort", "month"], "left").fillna(0, ["n_active", "n_churned"])
+    return counted.select(
+        "cohort",
+        (F.col("month") - F.col("cohort")).alias("months_since_joining"),
+        "n_customers",
+        "n_active",
+        "n_churned",
+        (F.col("n_active") / F.col("n_customers")).alias("retention"),
+    )
 
 
-def one_hot(panel: DataFrame, column: str, keys: list[str], drop_first: bool = True,
-            max_levels: int = MAX_ONE_HOT_LEVELS) -> DataFrame:
+def one_hot(panel: DataFrame, column: str, keys: list[str], drop_first: bool = True) -> DataFrame:
     """Long-form indicator encoding of ``column``, one row per key and level.
 
-    The level list (sorted distinct non-null values) is the encoder's
-    vocabulary: it is computed by Spark and brought to the driver like any
-    fitted encoder, after checking that it has at most ``max_levels`` entries.
-    Each row then pairs with every level through an ``explode`` of that
-    literal list, which stays in the scan stage.
+    The distinct non-null values are a table that every row is paired with,
+    so any number of levels works; ``drop_first`` leaves out the smallest.
     """
-    levels_df = panel.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("l")).distinct()
-    levels = [r["l"] for r in levels_df.limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    levels = sorted(levels)
+    levels = panel.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("level")).distinct()
     if drop_first:
-        levels = levels[1:]
-    value = F.col(column).cast("string")
-    return panel.select(*keys, value.alias("_v"), F.explode(F.array(*[F.lit(v) for v in levels])).alias("level")).select(
+        first = levels.agg(F.min("level").alias("_first"))  # one row
+        levels = levels.join(F.broadcast(first), F.col("level") != F.col("_first")).drop("_first")
+    return panel.select(*keys, F.col(column).cast("string").alias("_v")).crossJoin(levels).select(
         *keys,
         "level",
         F.coalesce((F.col("_v") == F.col("level")).cast("int"), F.lit(0)).alias("indicator"),
@@ -262,6 +281,10 @@ def group_size_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame
     return group_size_distribution(rule_cleaned_panel(spark, data_dir))
 
 
+def retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_cohorts(rule_cleaned_panel(spark, data_dir))
+
+
 def one_hot_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot(rule_cleaned_panel(spark, data_dir), "internet_type", ["customer_id", "month"])
 

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.context import scratch_dir, table_path
+from custlens.functions.columns import parse_plain_decimal
 from custlens.sources.panel import OUTGOING_COLUMNS, PANEL_COLUMNS, PANEL_KEY, read_panel, read_patches
 
 # Rule values: fills, sentinels and junk tokens, by column.
@@ -206,6 +207,44 @@ def apply_corrections(panel: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
+def panel_correction_report(raw: DataFrame, patches: DataFrame) -> DataFrame:
+    """What became of the late corrections of each column.
+
+    Of several corrections of a cell the latest is applied and the others are
+    overridden; corrections of rows that the panel does not have are
+    unmatched. Amounts that are no plain decimal number correct nothing.
+    """
+    columns = ["arpu", "total_rech_amt", "total_rech_data", "satisfaction_score"]
+    valid = {c: parse_plain_decimal(c) if c.startswith("total_rech") else F.col(c) for c in columns}
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), valid[c].isNotNull().alias("given")) for c in columns])
+    per_cell = (
+        patches.distinct()
+        .select("customer_id", "month", F.inline(entries))
+        .where("given")
+        .groupBy("customer_id", "month", "column_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = raw.select("customer_id", "month").distinct().withColumn("known", F.lit(True))
+    matched = F.col("known").isNotNull()
+    report = (
+        per_cell.join(known, ["customer_id", "month"], "left")
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n_corrections"),
+            F.count_if(matched).alias("n_applied"),
+            F.sum(F.when(matched, F.col("n") - 1).otherwise(0)).alias("n_overridden"),
+            F.sum(F.when(matched, 0).otherwise(F.col("n"))).alias("n_unmatched"),
+        )
+    )
+    names = raw.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(report, "column_name", "left").fillna(0)
+
+
+def panel_correction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    patches = read_patches(spark, table_path(data_dir, "subscriber_patches"))
+    return panel_correction_report(read_panel(spark, table_path(data_dir, "subscriber_months")), patches)
+
+
 def apply_panel_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-cleaned panel after applying the late corrections."""
     patches = read_patches(spark, table_path(data_dir, "subscriber_patches"))

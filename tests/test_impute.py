@@ -43,7 +43,7 @@ def test_ridge_from_moments_matches_rows():
 
 
 def numpy_mice(x: np.ndarray, sweeps: int, tol: float = 1e-3) -> np.ndarray:
-    """Parallel-sweep chained equations on a dense matrix with NaN gaps."""
+    """Chained equations on a dense matrix with NaN gaps: fits on the last sweep, columns updated in turn."""
     miss = np.isnan(x)
     filled = np.where(miss, np.nanmean(x, axis=0), x)
     limit = tol * np.nanmax(np.abs(x))
@@ -56,7 +56,7 @@ def numpy_mice(x: np.ndarray, sweeps: int, tol: float = 1e-3) -> np.ndarray:
             others = [k for k in range(x.shape[1]) if k != j]
             obs = ~miss[:, j]
             b0, w = bayesian_ridge_direct(filled[obs][:, others], filled[obs, j])
-            pred = b0 + filled[:, others] @ w
+            pred = b0 + new[:, others] @ w
             new[miss[:, j], j] = pred[miss[:, j]]
         prev, filled = filled, new
     return filled
@@ -89,3 +89,27 @@ def test_rows_outside_scope_are_untouched(spark):
     out = {r["id"]: r for r in iterative_impute(df, ["a", "b"], ["id"], where=F.col("ok")).collect()}
     assert out[4]["a"] is None and out[2]["a"] is not None
     assert len(out) == 5
+
+
+def test_negatively_correlated_columns_beat_the_mean(spark):
+    rng = np.random.default_rng(3)
+    cov = np.full((4, 4), -0.31 * 100) + np.eye(4) * 131
+    full = rng.multivariate_normal(np.full(4, 50.0), cov, 2000)
+    gaps = rng.random(full.shape) < [0.15, 0.15, 0.15, 0.0]
+    rows = [(i, *[None if g else float(v) for v, g in zip(r, m)]) for i, (r, m) in enumerate(zip(full, gaps))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double")
+    got = {r["id"]: r for r in iterative_impute(df, ["a", "b", "c", "d"], ["id"]).collect()}
+    filled = np.array([[got[i][c] for c in "abcd"] for i in range(len(full))])
+    means = np.nanmean(np.where(gaps, np.nan, full), axis=0)
+    error = np.sqrt(np.mean((filled - full)[gaps] ** 2))
+    assert error < np.sqrt(np.mean((means - full)[gaps] ** 2))
+
+
+def test_many_columns_plan_quickly(spark, tmp_path):
+    columns = [f"c{j}" for j in range(30)]
+    rng = np.random.default_rng(5)
+    rows = [(i, *[None if rng.random() < 0.05 else float(v) for v in rng.normal(size=30)]) for i in range(300)]
+    spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in columns)).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    out = iterative_impute(wide, columns, ["id"], max_iter=2)
+    assert out.where(" or ".join(f"{c} is null" for c in columns)).count() == 0
