@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.columns import age_band
-from custlens.plans.panel_cleaning import CLEAN_PANEL_RULES_CTE, rule_cleaned_panel
+from custlens.plans.panel_cleaning import CLEAN_PANEL_RULES_CTE, clean_panel_rules, raw_panel, rule_cleaned_panel
 
 
 def _churned():
@@ -270,7 +270,10 @@ def negative_revenue_report_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_history(rule_cleaned_panel(spark, data_dir))
+    """The history of the smallest customer id, picked before the panel is de-duplicated and cleaned."""
+    raw = raw_panel(spark, data_dir)
+    first = raw.agg(F.min("customer_id").alias("customer_id"))
+    return customer_history(clean_panel_rules(raw.join(F.broadcast(first), "customer_id", "left_semi")))
 
 
 def churn_crosstab_job(spark: SparkSession, data_dir: str) -> DataFrame:

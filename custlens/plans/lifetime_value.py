@@ -518,7 +518,7 @@ def segment_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_category_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_category_mix(_summary(spark, data_dir))
+    return churn_category_mix(cut_lineage(_summary(spark, data_dir)))
 
 
 def cltv_by_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,7 +526,7 @@ def cltv_by_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return value_tiers(_summary(spark, data_dir))
+    return value_tiers(cut_lineage(_summary(spark, data_dir)))
 
 
 def value_tier_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
