@@ -49,7 +49,7 @@ def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def sparse_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (shard, label, text) into (shard, label, features, shares)."""
+    """Turn (shard, place, label, text) into (shard, place, label, features, shares)."""
     for batch in batches:
         features, shares = [], []
         for _, grams, bounds in _features(batch.column("text")):
@@ -60,16 +60,22 @@ def sparse_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("shard"),
+                batch.column("place"),
                 batch.column("label"),
                 pa.array(features, pa.list_(pa.int32())),
                 pa.array(shares, pa.list_(pa.float32())),
             ],
-            ["shard", "label", "features", "shares"],
+            ["shard", "place", "label", "features", "shares"],
         )
 
 
 def _follow_leader(shard: pd.DataFrame) -> pd.DataFrame:
-    """FTRL-proximal over one shard; the last feature is the intercept."""
+    """FTRL-proximal over one shard; the last feature is the intercept.
+
+    The updates depend on the order of the rows, and a shuffle delivers them in
+    any order, so they are put in place first: a retried task fits the same weights.
+    """
+    shard = shard.sort_values("place")
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
     def weights(z, n):
@@ -101,8 +107,11 @@ def train_quality_model(labelled: DataFrame) -> np.ndarray:
     labelled row all weights are 0 and every score is 0.5.
     """
     shards = labelled.select(
-        F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(SHARDS)).alias("shard"), F.col("label").cast("int"), "text"
-    ).mapInArrow(sparse_vectors, "shard long, label int, features array<int>, shares array<float>")
+        F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(SHARDS)).alias("shard"),
+        F.xxhash64("doc_id", "text").alias("place"),
+        F.col("label").cast("int"),
+        "text",
+    ).mapInArrow(sparse_vectors, "shard long, place long, label int, features array<int>, shares array<float>")
     fitted = (
         shards.groupBy("shard")
         .applyInPandas(_follow_leader, "feature long, weight double")
