@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.context import scratch_dir, table_path
+from custlens.context import cut_lineage, scratch_dir, table_path
 from custlens.llm import decontaminate, near_duplicates, quality, secret_scan, sentencepiece_bpe
 
 #: Documents scoring lower are taken for junk.
@@ -23,13 +23,11 @@ LEAST_QUALITY = 0.3
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from ``labels``.
 
-    Rows without an id or with a null text cannot be judged and stay.
+    Rows with a null text cannot be judged and stay.
     """
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     weights = quality.train_quality_model(quality.quality_sample(docs, labels, F.lit(True)))
-    judged = docs.where("doc_id is not null and text is not null")
-    rejected = quality.score_quality(judged, weights).where(F.col("score") < LEAST_QUALITY).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(F.col("text").isNull() | (quality.quality_score(spark, F.col("text"), weights) >= LEAST_QUALITY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,17 +36,24 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Sets of five-word shingles with a similarity of 0.8 or more count as
     near duplicates. Rows without an id stay.
     """
-    components = near_duplicates.near_duplicate_components(docs)
-    surplus = components.where("not kept").select("doc_id").distinct()
-    rest = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id is null"))
+    marked = cut_lineage(
+        near_duplicates.near_duplicate_components(docs)
+        .where("doc_id is not null")
+        .groupBy("doc_id")
+        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+        .where("not kept or copies > 1")
+    )
+    repeated = near_duplicates.broadcast_ids(marked.where("kept").select("doc_id"))
+    others = docs.join(near_duplicates.broadcast_ids(marked.select("doc_id")), "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return others.unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaks = decontaminate.contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = cut_lineage(decontaminate.contained_items(docs, items).select("doc_id").distinct())
+    return docs.join(near_duplicates.broadcast_ids(leaks), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

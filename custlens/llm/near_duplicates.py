@@ -34,7 +34,7 @@ SIGNATURE_VALUES = 64
 MAX_DIFFERING = 28
 #: One differing value is allowed in a chunk, so half as many chunks suffice.
 CHUNKS = MAX_DIFFERING // 2 + 1
-#: Candidate ids up to this many (16 MB) are broadcast when texts are read again; more are joined by a shuffle.
+#: Ids up to this many (16 MB) are broadcast to the texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE_VALUES + 1, dtype=np.uint64)).reshape(2, -1)
@@ -172,7 +172,7 @@ def _candidate_sets(rows: DataFrame, members: DataFrame, words: int, percent: in
     that is less than ``percent`` percent of its own size.
     """
     candidates = cut_lineage(members.select("rep").distinct())
-    wanted = F.broadcast(candidates) if candidates.count() <= BROADCAST_IDS else candidates
+    wanted = broadcast_ids(candidates)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,6 +205,11 @@ def _candidate_sets(rows: DataFrame, members: DataFrame, words: int, percent: in
     )
 
 
+def broadcast_ids(ids: DataFrame) -> DataFrame:
+    """Have a saved table of ids broadcast if it is small, so that a join with it does not shuffle texts."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough confirmed links (a, b) to connect all candidates that links connect.
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.context import table_path
@@ -144,26 +144,29 @@ def quality_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, limit
     )
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Probability that each whole text is of good quality: ``doc_id`` and ``score``.
+def quality_score(spark: SparkSession, text: Column, weights: np.ndarray) -> Column:
+    """Probability that a whole text is of good quality.
 
     Null and empty texts have no n-grams, so their score is the intercept's.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = spark.sparkContext.broadcast(weights)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(texts: pa.Array) -> pa.Array:
         w = shared.value
-        for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for first, grams, bounds in _features(batch.column("text")):
-                sums = np.concatenate(([0.0], np.cumsum(w[grams])))[bounds]
-                margin = np.diff(sums) * SCALE / np.maximum(1, np.diff(bounds)) + w[-1]
-                scores[first : first + len(margin)] = 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        score, "doc_id long, score double"
-    )
+        scores = np.zeros(len(texts))
+        for first, grams, bounds in _features(texts):
+            sums = np.concatenate(([0.0], np.cumsum(w[grams])))[bounds]
+            margin = np.diff(sums) * SCALE / np.maximum(1, np.diff(bounds)) + w[-1]
+            scores[first : first + len(margin)] = 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
+        return pa.array(scores)
+
+    return F.arrow_udf(score, "double")(text)
+
+
+def score_quality(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id`` and the ``score`` of each document; see ``quality_score``."""
+    score = quality_score(docs.sparkSession, F.col(text_column), weights)
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), score.alias("score"))
 
 
 def held_out_fold(folds: int, fold: int) -> Column:
