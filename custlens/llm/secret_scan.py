@@ -3,7 +3,8 @@
 Any long unbroken string may be a credential; most are words, addresses or
 paths. A forest trained on labelled findings tells them apart by the length
 of a candidate, how its characters change, how much of it is made of words,
-whether it is part of a path, and the words around it.
+whether it is part of a path, and the words around it. Keys that their own
+characters give away are secrets wherever they stand, named or not.
 """
 
 from __future__ import annotations
@@ -15,26 +16,39 @@ import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.context import cut_lineage, table_path
 
-#: Candidates: unbroken strings from this length on, and shorter quoted values that are assigned to a name.
+#: Candidates: unbroken strings from this length on, and shorter values that are quoted and assigned to a name,
+#: or assigned to the name of a credential.
 LEAST_LENGTH = 16
+#: Random keys change between small letters, capitals and digits at least this often, words and numbers at most that often.
+RANDOM_MIXING = 0.25
+PLAIN_MIXING = 0.1
 #: Learn from about this many labelled findings of each kind.
 SAMPLE_FINDINGS = 5_000
 TREES = 20
 DEPTH = 6
 MASK = "[secret]"
 
+_NAMES = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth(?:orization)?|bearer)"
+_RUN = "A-Za-z0-9+/_.@-"
+#: A quoted value, a bare value after ``=`` or ``:`` (without its name), or a long run with its padding.
 _CANDIDATE = re.compile(
-    rf"(?<![A-Za-z0-9+/_=.@:-])[A-Za-z0-9+/_=.@:-]{{{LEAST_LENGTH},}}|(?<=[=:]\s[\"'])[^\s\"']{{8,}}(?=[\"'])|(?<=[=:][\"'])[^\s\"']{{8,}}(?=[\"'])"
+    r"(?:(?<=[=:]\s[\"'])|(?<=[=:][\"']))[^\s\"']{8,}(?=[\"'])"
+    rf"|(?:(?<=[=:])|(?<=[=:]\s))(?!//|[\w.:-]*(?i:{_NAMES})[=:])[^\s\"'&;,<>]{{8,}}"
+    rf"|(?<![{_RUN}])(?:[a-z]+://)?[{_RUN}]{{{LEAST_LENGTH},}}(?:={{1,2}}(?![^\s.,;:)]))?"
 )
-_CREDENTIAL_NAME = re.compile(
-    r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth(?:orization)?|bearer)\W*$",
-    re.I,
+_CREDENTIAL_NAME = re.compile(rf"{_NAMES}\W*$", re.I)
+#: Keys that services mark by how they begin.
+_KNOWN_KEY = re.compile(
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}$|(?:gh[oprsu]|hf|npm|[prs]k_(?:live|test))_[A-Za-z0-9]{20}|github_pat_\w{20}|glpat-[\w-]{20}"
+    r"|xox[abeoprs]-[\w-]{10}|AIza[\w-]{35}|eyJ[\w-]+\.eyJ"
 )
+#: Changes of kind between neighbours, but not where the next word of a name like ``firstItem`` begins.
+_MIXING = re.compile(r"[a-z](?=[0-9]|[A-Z](?![a-z][a-z]))|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 _WORDS = re.compile(r"[a-z\xdf-\xff]{2,}")
 _CLASSES = str.maketrans(
@@ -53,6 +67,7 @@ FEATURES = [
     "assigned",
     "quoted",
     "named_credential",
+    "mixing",
 ]
 _FINDING = "doc_id long, at long, length long, secret string, " + ", ".join(f"f_{name} double" for name in FEATURES)
 
@@ -83,6 +98,7 @@ def _describe(text: str, start: int, end: int, words: set[str]) -> tuple[float,
         float(bool(_ASSIGNED.search(before))),
         float(before[-1:] in ("'", '"') and text[end : end + 1] == before[-1:]),
         float(bool(_CREDENTIAL_NAME.search(before))),
+        1.0 if _KNOWN_KEY.match(found) else len(_MIXING.findall(found)) / size,
     )
 
 
@@ -90,8 +106,8 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """All candidates of the whole texts with their features: ``doc_id``, ``at``, ``length``, ``secret``, ``f_*``.
 
     ``at`` counts characters from 0. Strings of letters in one case are
-    words, not credentials, and are passed over. Null and empty texts have
-    no candidates.
+    words, not credentials, and are passed over unless they begin like a known
+    kind of key. Null and empty texts have no candidates.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,10 +117,14 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 words = None
                 for match in _CANDIDATE.finditer(text or ""):
                     start, end = match.span()
-                    # Punctuation at the end belongs to the sentence.
-                    end -= len(match[0]) - len(match[0].rstrip(".:"))
+                    quoted = text[end : end + 1] in ("'", '"') and end < len(text)
+                    if not quoted:
+                        # Punctuation at the end belongs to the sentence.
+                        end = start + len(match[0].rstrip(".:)]}"))
                     found = text[start:end]
-                    if len(found) < 8 or found.isalpha() and (found[1:].islower() or found.isupper()):
+                    if len(found) < 8 or found.isalpha() and (found[1:].islower() or found.isupper()) and not _KNOWN_KEY.match(found):
+                        continue
+                    if len(found) < LEAST_LENGTH and not quoted and not _CREDENTIAL_NAME.search(text[max(0, start - 40) : start]):
                         continue
                     if words is None:
                         words = set(_WORDS.findall(text.lower()))
@@ -116,19 +136,28 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ).mapInPandas(scan, _FINDING)
 
 
+def _certain_label() -> Column:
+    named = (F.col("f_named_credential") == 1) & (F.col("f_digit_share") > 0)
+    bare = (F.col("f_quoted") == 0) & (F.col("f_assigned") == 0) & (F.col("f_named_credential") == 0)
+    random = (F.col("f_mixing") >= RANDOM_MIXING) & (F.col("f_digit_share") > 0)
+    path = F.col("f_path_marks") > 0.1
+    return (
+        F.when(named | (F.col("f_mixing") == 1), 1.0)
+        .when((F.col("f_has_at_sign") == 1) | F.col("secret").contains("://"), 0.0)
+        .when(random, F.when(~path, 1.0))
+        .when(path | (bare & (F.col("f_mixing") <= PLAIN_MIXING)), 0.0)
+    )
+
+
 def label_certain_findings(findings: DataFrame) -> DataFrame:
-    """Labels for the findings that their surroundings settle; the others are left out.
+    """Labels for the findings that their surroundings or characters settle; the others are left out.
 
     A value with digits that is assigned to the name of a credential is one
-    (1). An address, a path, or a string that is neither quoted nor assigned
-    is none (0).
+    (1), and so is a known kind of key or a string of randomly mixed letters
+    and digits, wherever it stands. An address, a path, or a string of plain
+    words or numbers that is neither quoted nor assigned is none (0).
     """
-    label = (
-        F.when((F.col("f_named_credential") == 1) & (F.col("f_digit_share") > 0), 1.0)
-        .when((F.col("f_has_at_sign") == 1) | (F.col("f_path_marks") > 0.1), 0.0)
-        .when((F.col("f_quoted") == 0) & (F.col("f_assigned") == 0) & (F.col("f_named_credential") == 0), 0.0)
-    )
-    return findings.withColumn("label", label).where("label is not null")
+    return findings.withColumn("label", _certain_label()).where("label is not null")
 
 
 def _assembled(findings: DataFrame) -> DataFrame:
@@ -151,16 +180,19 @@ def train_secret_filter(labelled: DataFrame, limit: int = SAMPLE_FINDINGS) -> Ra
 
 
 def keep_secrets(findings: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-    """The findings that the forest takes for secrets: ``doc_id``, ``at``, ``length``, ``secret``, ``score``.
+    """The secrets among the findings: ``doc_id``, ``at``, ``length``, ``secret``, ``score``.
 
-    Without a forest, values assigned to the name of a credential are kept
-    with score 1.
+    These are the findings that the forest takes for secrets, with its
+    probability as the score, and those that are certain without it, with
+    score 1: a kind of key that is rare in the texts could not teach the forest.
     """
     columns = ["doc_id", "at", "length", "secret"]
+    certain = F.coalesce(_certain_label() == 1, F.lit(False))
     if model is None:
-        return findings.where("f_named_credential = 1 and f_digit_share > 0").select(*columns, F.lit(1.0).alias("score"))
-    scored = model.transform(_assembled(findings))
-    return scored.where("prediction = 1").select(*columns, vector_to_array("probability")[1].alias("score"))
+        return findings.where(certain).select(*columns, F.lit(1.0).alias("score"))
+    scored = model.transform(_assembled(findings)).where((F.col("prediction") == 1) | certain)
+    score = F.when(F.col("prediction") == 1, vector_to_array("probability")[1]).otherwise(1.0)
+    return scored.select(*columns, score.alias("score"))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
