@@ -3,7 +3,8 @@
 Rules name a host, with its subdomains, and the start of a path; the longest
 fitting rule decides a URL. URLs that no rule fits are judged by what they
 are equivalent to: redirects, canonical links and different spellings of an
-address tie URLs together, and a blocked URL blocks everything it is tied to.
+address tie URLs together, and a blocked URL blocks everything it is tied to,
+whether it is a page of the table or only the target of one.
 An allow rule that fits a URL always wins for that URL.
 """
 
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlens.context import table_path
+from custlens.context import cut_lineage, table_path
 from custlens.llm.components import connected_components
 
 
@@ -79,18 +80,42 @@ def address_key(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host, path, F.when(told != "", F.concat(F.lit("?"), told)).otherwise("")))
 
 
-def declared_target(url: Column, html: Column) -> Column:
-    """The address that a page names as its canonical link or sends its readers to; null if it names none."""
+def resolved_address(base: Column, address: Column) -> Column:
+    """The full address that a link on the page ``base`` leads to, without ``.`` and ``..`` steps."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url_path(base), r"(?s)^.*/", 0)
+    full = (
+        F.when(address.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), address)
+        .when(address.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^.*?:(?=//)", 0), address))
+        .when(address.startswith("/"), F.concat(site, address))
+        .when(address.rlike(r"^([?#]|$)"), F.concat(site, url_path(base), address))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), address))
+    )
+    # A step at the end leads to a folder.
+    steps = F.split(F.regexp_replace(url_path(full), r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(
+        F.slice(steps, 2, F.greatest(F.size(steps) - 1, F.lit(0))),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    path = F.concat(F.lit("/"), F.array_join(walked, "/"))
+    before, after = F.regexp_extract(full, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(full, r"(?s)[?#].*$", 0)
+    return F.when(url_path(full).rlike(r"/\.\.?(/|$)"), F.concat(before, path, after)).otherwise(full)
+
+
+def declared_targets(url: Column, html: Column) -> Column:
+    """All addresses that a page names as its canonical link or sends its readers to."""
     head = F.regexp_extract(html, r"(?is)^.*?(?=</head\s*>|<body\b|$)", 0)
     head = F.when(html.rlike(r"(?i)rel\s*=\s*[\"']?canonical|http-equiv\s*=\s*[\"']?refresh"), head)
-    tag = F.regexp_extract(head, r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
-    canonical = F.regexp_extract(tag, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(
-        head, r"(?is)<meta\b[^>]*http-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1
+    links = F.regexp_extract_all(head, F.lit(r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"), 0)
+    refreshes = F.regexp_extract_all(head, F.lit(r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"), 0)
+    named = F.concat(
+        F.transform(links, lambda tag: F.regexp_extract(tag, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
+        F.transform(refreshes, lambda tag: F.regexp_extract(tag, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)),
     )
-    target = F.coalesce(F.nullif(refresh, F.lit("")), F.nullif(canonical, F.lit("")))
-    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
-    return F.when(target.startswith("/") & ~target.startswith("//"), F.concat(site, target)).otherwise(target)
+    return F.transform(F.filter(named, lambda x: x != ""), lambda x: resolved_address(url, F.replace(x, F.lit("&amp;"), F.lit("&"))))
 
 
 def judge_urls(
@@ -102,8 +127,9 @@ def judge_urls(
 ) -> DataFrame:
     """Verdicts for the URLs of all pages.
 
-    Where a rule fits, it decides. Any other URL is blocked if a page that it
-    is equivalent to is blocked by a rule, and allowed otherwise. Null URLs
+    Where a rule fits, it decides. Any other URL is blocked if an address that
+    it is equivalent to is blocked by a rule, and allowed otherwise; that
+    address need not be a page of the table. Null URLs
     and URLs without ``://`` have an empty host and path, fit no rule, are
     equivalent to nothing and are allowed.
 
@@ -116,14 +142,25 @@ def judge_urls(
         url_host(url).alias("host"),
         url_path(url).alias("path"),
         address_key(url).alias("address"),
-        address_key(declared_target(url, F.col(html_column))).alias("target"),
     ).withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
-    components = connected_components(judged.where("target is not null").select("address", "target"), "address", "target")
-    grouped = judged.join(components, F.col("address") == F.col("node"), "left").withColumn(
-        "group", F.coalesce("component", "address")
+    target = F.col("target_url")
+    links = cut_lineage(
+        pages.where(url.contains("://"))
+        .select(address_key(url).alias("address"), F.explode(declared_targets(url, F.col(html_column))).alias("target_url"))
+        .select("address", address_key(target).alias("target"), fitting_rule(url_host(target), url_path(target), rules).alias("found"))
     )
+    components = connected_components(links, "address", "target")
+    group = F.coalesce("component", "address")
+    grouped = judged.join(components, F.col("address") == F.col("node"), "left").withColumn("group", group)
     blocked = (
-        grouped.where("found.verdict = 'block'").groupBy("group").agg(F.lit(True).alias("blocked"))
+        judged.select("address", "found")
+        .unionByName(links.select(F.col("target").alias("address"), "found"))
+        .where("found.verdict = 'block'")
+        .select("address")
+        .distinct()
+        .join(components, F.col("address") == F.col("node"), "left")
+        .select(group.alias("group"), F.lit(True).alias("blocked"))
+        .distinct()
     )
     inherited = F.col("found").isNull() & F.col("blocked").isNotNull()
     return grouped.join(blocked, "group", "left").select(
