@@ -125,7 +125,7 @@ def judge_alone(block: Block) -> bool | None:
         return False
     if len(block.text) < LONG_BLOCK:
         return None
-    words = _WORD.findall(block.text[:4000].lower())
+    words = _WORD.findall(block.text.lower())
     if sum(w in FUNCTION_WORDS for w in words) >= FUNCTION_WORD_SHARE * max(1, len(words)):
         return True
     # Long text without function words may be a list or a table; outside an article it is rejected.
