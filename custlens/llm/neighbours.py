@@ -33,10 +33,14 @@ BLOCK_ROWS = 20_000
 
 @dataclass
 class Forest:
-    """``directions``: dimensions x trees x levels; ``splits``: trees x levels x nodes of the level."""
+    """``directions``: dimensions x trees x levels; ``splits``: trees x levels x nodes of the level.
+
+    ``held`` counts the sample's vectors in each tree's leaves; the leaves hold at least as many in all.
+    """
 
     directions: np.ndarray
     splits: np.ndarray
+    held: list[list[int]]
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree, numbered through the forest."""
@@ -47,13 +51,18 @@ class Forest:
             found = 2 * found + (sides[:, :, level] > self.splits[trees, level, found])
         return found + trees * (1 << sides.shape[2])
 
-    def visits(self, vector: np.ndarray, count: int) -> list[int]:
-        """The leaves nearest to a vector over all trees, by the squared distances to the splits on the way."""
+    def visits(self, vector: np.ndarray, count: int, least: int) -> list[int]:
+        """The leaves nearest to a vector over all trees, by the squared distances to the splits on the way.
+
+        These are ``count`` leaves, or more until those of one tree hold
+        ``least`` vectors, or all leaves if there are not so many vectors.
+        """
         sides = np.einsum("d,dtl->tl", vector, self.directions).tolist()
         trees, levels = self.splits.shape[:2]
         queue = [(0.0, tree, 0, 0) for tree in range(trees)]
         found: list[int] = []
-        while queue and len(found) < count:
+        met = [0] * trees
+        while queue and (len(found) < count or max(met) < least):
             far, tree, level, node = heapq.heappop(queue)
             while level < levels:
                 gap = sides[tree][level] - self.splits[tree, level, node]
@@ -61,6 +70,7 @@ class Forest:
                 level += 1
                 heapq.heappush(queue, (far + gap * gap, tree, level, node ^ 1))
             found.append(tree * (1 << levels) + node)
+            met[tree] += self.held[tree][node]
         return found
 
 
@@ -69,13 +79,15 @@ def plant_forest(sample: np.ndarray, dimensions: int) -> Forest:
     directions = np.random.default_rng(11).normal(size=(dimensions, TREES, LEVELS)) / np.sqrt(dimensions)
     splits = np.zeros((TREES, LEVELS, 1 << (LEVELS - 1)))
     sides = np.einsum("nd,dtl->ntl", sample.reshape(-1, dimensions), directions)
+    held = []
     for tree in range(TREES):
         nodes = np.zeros(len(sides), np.int64)
         for level in range(LEVELS):
             for node in np.unique(nodes):
                 splits[tree, level, node] = np.median(sides[nodes == node, tree, level])
             nodes = 2 * nodes + (sides[:, tree, level] > splits[tree, level, nodes])
-    return Forest(directions, splits)
+        held.append(np.bincount(nodes, minlength=1 << LEVELS).tolist())
+    return Forest(directions, splits, held)
 
 
 def nearest_neighbours(
@@ -128,12 +140,13 @@ def nearest_neighbours(
     query_parts = max(1, queries.count() // BLOCK_ROWS)
     # Block (leaf, part of its vectors, part of its queries): both sides are repeated for the other's parts.
     members = (
-        _spread(distinct, forest, None)
+        _spread(distinct, forest)
         .withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(parts)))
         .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)).cast("array<long>")))
     )
+    # Twice as many as needed, since rounding can put a vector at a split on its other side.
     asked = (
-        _spread(queries, forest, visits)
+        _spread(queries, forest, visits, 2 * (k + 1))
         .withColumn("batch", F.pmod(F.xxhash64("rep"), F.lit(query_parts)))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
     )
@@ -167,7 +180,7 @@ def nearest_neighbours(
     )
 
 
-def _spread(vectors: DataFrame, forest: Forest, visits: int | None) -> DataFrame:
+def _spread(vectors: DataFrame, forest: Forest, visits: int | None = None, least: int = 0) -> DataFrame:
     """A row (leaf, rep, vector) for each tree's own leaf, or for each leaf that a query visits."""
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
@@ -177,12 +190,12 @@ def _spread(vectors: DataFrame, forest: Forest, visits: int | None) -> DataFrame
                 part = batch.slice(at, 500)
                 values = np.array(part.column("vector").to_pylist(), float)
                 if visits is None:
-                    leaves = shared.value.leaves(values)
+                    leaves = list(shared.value.leaves(values))
                 else:
-                    leaves = np.array([shared.value.visits(v, visits) for v in values])
-                rows = pa.array(np.repeat(np.arange(len(values)), leaves.shape[1]))
+                    leaves = [shared.value.visits(v, visits, least) for v in values]
+                rows = pa.array(np.repeat(np.arange(len(values)), [len(x) for x in leaves]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaves.ravel().astype(np.int64)), part.column("rep").take(rows), part.column("vector").take(rows)],
+                    [pa.array(np.concatenate(leaves).astype(np.int64)), part.column("rep").take(rows), part.column("vector").take(rows)],
                     ["leaf", "rep", "vector"],
                 )
 
@@ -192,7 +205,7 @@ def _spread(vectors: DataFrame, forest: Forest, visits: int | None) -> DataFrame
 def _rank_block(k: int):
     def rank(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or members.empty:
-            return pd.DataFrame({"rep": [], "near": []})
+            return pd.DataFrame({"rep": pd.Series(dtype="int64"), "near": pd.Series(dtype=object)})
         reps, candidates = members["rep"].to_numpy(), np.stack(members["vector"].to_numpy())
         near = []
         for at in range(0, len(queries), 200):
