@@ -4,8 +4,9 @@ MinHash compares sets as wholes, and a short item is a tiny part of a long
 document. So items are partitioned by size, and for each size class documents
 are cut into overlapping windows that are only a few times larger than an
 item: a window around a contained item shares enough of it that one of many
-MinHash values agrees. Candidates are then compared exactly, by the share of
-the item's shingles that occur in the whole document.
+MinHash values agrees. The shortest items are looked up by their shingles
+themselves. Candidates are then compared exactly, by the share of the item's
+shingles that occur in the whole document.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ CONTAINMENT = 0.8
 #: of its smallest item, so a contained item agrees in one value with a chance
 #: of 0.19 or more, and in none of them less than once in 10^5 times.
 HASHES = 56
+#: Items with fewer shingles are too small a part of any window and are looked up shingle by shingle.
+LEAST_HASHED = 5
 #: Items whose shingles are sent to the tasks at a time (about 24 MB); more items take more passes.
 SHINGLES_PER_PASS = 1_000_000
 
@@ -36,11 +39,13 @@ _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).reshape(2, -1)
 
 @dataclass
 class ItemIndex:
-    """Items of one pass: their shingles, and the MinHash values of each size class."""
+    """Items of one pass: their shingles, those of the shortest items, and the MinHash values of each size class."""
 
     item_ids: list[int]
     shingles: list[np.ndarray]
-    #: size -> sorted (value, hash function) keys and the item of each
+    #: sorted shingles of the shortest items and the item of each
+    short: tuple[np.ndarray, np.ndarray]
+    #: size -> sorted MinHash values and the item of each
     classes: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
@@ -48,29 +53,49 @@ def _minhash(shingles: np.ndarray, k: int) -> np.ndarray:
     return (shingles ^ _SEEDS[0, k]) * (_SEEDS[1, k] | np.uint64(1))
 
 
+def _sorted_keys(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    return values[order], owners[order]
+
+
+def _owners(keys: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each place in ``wanted`` whose value is a key, with every item that has this key."""
+    values, owners = keys
+    if not len(values):
+        return
+    low = np.searchsorted(values, wanted, "left")
+    for at in np.flatnonzero(values[np.minimum(low, len(values) - 1)] == wanted).tolist():
+        high = np.searchsorted(values, wanted[at], "right")
+        for item in owners[low[at] : high].tolist():
+            yield at, item
+
+
 def build_index(items: list[tuple[int, np.ndarray]]) -> ItemIndex:
-    """Partition items by the power of two that their number of shingles reaches."""
+    """Partition items by the power of two that their number of shingles reaches, and the shortest by shingle."""
     classes = defaultdict(list)
+    short = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for at, (_, shingles) in enumerate(items):
-        classes[1 << max(3, int(len(shingles) - 1).bit_length())].append(at)
+        if len(shingles) < LEAST_HASHED:
+            short.append((shingles, np.full(len(shingles), at)))
+        else:
+            classes[1 << max(3, int(len(shingles) - 1).bit_length())].append(at)
     keys = {}
     for size, members in classes.items():
         values = np.array([[_minhash(items[at][1], k).min() for k in range(HASHES)] for at in members], np.uint64)
-        owners = np.repeat(members, HASHES)
-        order = np.argsort(values.ravel(), kind="stable")
-        keys[size] = values.ravel()[order], owners[order]
-    return ItemIndex([i for i, _ in items], [s for _, s in items], keys)
+        keys[size] = _sorted_keys(values.ravel(), np.repeat(members, HASHES))
+    shortest = _sorted_keys(*(np.concatenate(x) for x in zip(*short)))
+    return ItemIndex([i for i, _ in items], [s for _, s in items], shortest, keys)
 
 
 def _candidates(shingles: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> set[tuple[int, int]]:
-    """Pairs (row, item) of which a window and the item agree in a MinHash value.
+    """Pairs (row, item) of which a window and the item agree in a MinHash value, or share a shingle of a short item.
 
     ``shingles`` are those of many texts in order, ``bounds`` each text's
     range in them. Windows of twice the class's size start every ``size``
     shingles, so an item of that size lies within one of them.
     """
-    found = set()
-    for size, (values, owners) in index.classes.items():
+    found = {(int(np.searchsorted(bounds, at, "right")) - 1, item) for at, item in _owners(index.short, shingles)}
+    for size, keys in index.classes.items():
         lengths = np.diff(bounds)
         blocks = -(-lengths // size)
         rows = np.repeat(np.arange(len(lengths)), blocks)
@@ -83,10 +108,7 @@ def _candidates(shingles: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> s
             lowest = np.minimum.reduceat(_minhash(shingles, k), starts)
             windows = lowest.copy()
             windows[joined] = np.minimum(lowest[joined], lowest[joined + 1])
-            low = np.searchsorted(values, windows, "left")
-            for at in np.flatnonzero(values[np.minimum(low, len(values) - 1)] == windows).tolist():
-                high = np.searchsorted(values, windows[at], "right")
-                found.update((int(rows[at]), int(item)) for item in owners[low[at] : high])
+            found.update((int(rows[at]), item) for at, item in _owners(keys, windows))
     return found
 
 
