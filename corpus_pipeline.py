@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.context import cut_lineage, scratch_dir, table_path
@@ -49,16 +49,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return others.unionByName(once).select(*docs.columns)
 
 
+def _row_key() -> Column:
+    """What ties a row to its findings: its id, or its text if it has no id, since equal texts have equal findings."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").isNotNull(), F.xxhash64("text")))
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaks = cut_lineage(decontaminate.contained_items(docs, items).select("doc_id").distinct())
-    return docs.join(near_duplicates.broadcast_ids(leaks), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("row_key", _row_key())
+    found = decontaminate.contained_items(keyed, items, id_column="row_key")
+    leaks = cut_lineage(found.select(F.col("doc_id").alias("row_key")).distinct())
+    return keyed.join(near_duplicates.broadcast_ids(leaks), "row_key", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with a mark in the place of every secret."""
-    return secret_scan.mask_secrets(docs, secret_scan.scan_secrets(docs))
+    keyed = docs.withColumn("row_key", _row_key())
+    secrets = secret_scan.scan_secrets(keyed, id_column="row_key")
+    return secret_scan.mask_secrets(keyed, secrets, id_column="row_key").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

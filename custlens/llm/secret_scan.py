@@ -195,16 +195,17 @@ def keep_secrets(findings: DataFrame, model: RandomForestClassificationModel | N
     return scored.select(*columns, score.alias("score"))
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Find the secrets in all texts, with a forest trained on the findings that are certain."""
-    findings = cut_lineage(find_candidates(docs))
+    findings = cut_lineage(find_candidates(docs, id_column))
     return keep_secrets(findings, train_secret_filter(label_certain_findings(findings)))
 
 
-def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
+def mask_secrets(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Replace every secret found in a document by a fixed mark; other documents stay as they are.
 
-    Rows that share an id are masked alike. ``n_chars`` follows the text if
+    Rows that share an id are masked alike; rows without one match no secrets
+    and need another ``id_column``, here and in the scan. ``n_chars`` follows the text if
     there is such a column.
     """
     found = secrets.groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set("secret").alias("found_secrets"))
@@ -212,7 +213,7 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     longest_first = F.array_sort("found_secrets", lambda a, b: F.char_length(b) - F.char_length(a))
     masked = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
     text = F.when(F.col("found_secrets").isNotNull(), masked).otherwise(F.col("text"))
-    result = docs.join(found, F.col("doc_id") == F.col("found_in"), "left").withColumn("text", text)
+    result = docs.join(found, F.col(id_column) == F.col("found_in"), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = F.col("found_secrets").isNotNull()
         result = result.withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast("long"))
