@@ -169,7 +169,8 @@ def _candidate_sets(rows: DataFrame, members: DataFrame, words: int, percent: in
 
     ``usable`` counts the shingles that another candidate holds too. The
     intersection with any other set is no larger, so a candidate is out if
-    that is less than ``percent`` percent of its own size.
+    that is less than ``percent`` percent of its own size. Each distinct set
+    of an id stands here once; ``version`` tells those of one id apart.
     """
     candidates = cut_lineage(members.select("rep").distinct())
     wanted = broadcast_ids(candidates)
@@ -184,24 +185,33 @@ def _candidate_sets(rows: DataFrame, members: DataFrame, words: int, percent: in
                 ["rep", "shingles"],
             )
 
-    sets = cut_lineage(
-        rows.join(wanted, F.col("doc_id") == F.col("rep"), "left_semi").mapInArrow(
-            shingles, "rep long, shingles array<long>"
-        )
-    )
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        return chosen.mapInArrow(shingles, "rep long, shingles array<long>")
+
+    chosen = rows.join(wanted, F.col("doc_id") == F.col("rep"), "left_semi")
+    repeated = cut_lineage(chosen.groupBy("doc_id").agg(F.count("*").alias("copies")).where("copies > 1").select("doc_id"))
+    if repeated.isEmpty():
+        sets = sets_of(chosen).withColumn("version", F.lit(1))
+    else:
+        # Only the sets of repeated ids are shuffled to fold their copies.
+        several = broadcast_ids(repeated)
+        by_set = Window.partitionBy("rep").orderBy(F.xxhash64("shingles"))
+        folded = sets_of(chosen.join(several, "doc_id", "left_semi")).distinct().withColumn("version", F.row_number().over(by_set))
+        sets = sets_of(chosen.join(several, "doc_id", "left_anti")).withColumn("version", F.lit(1)).unionByName(folded)
+    sets = cut_lineage(sets)
     own = (
-        sets.select("rep", F.explode("shingles").alias("shingle"))
+        sets.select("rep", "version", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("rep").alias("rep"))
+        .agg(F.count("*").alias("holders"), F.min("rep").alias("rep"), F.min("version").alias("version"))
         .where("holders = 1")
-        .groupBy("rep")
+        .groupBy("rep", "version")
         .agg(F.count("*").alias("own"))
     )
     return cut_lineage(
-        sets.join(own, "rep", "left")
+        sets.join(own, ["rep", "version"], "left")
         .withColumn("usable", F.size("shingles") - F.coalesce("own", F.lit(0)))
         .where(f"100 * usable >= {percent} * size(shingles)")
-        .select("rep", "usable", "shingles")
+        .select("rep", "version", "usable", "shingles")
     )
 
 
@@ -262,9 +272,9 @@ def _prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """
     size = F.size("shingles")
     longest = size - F.ceil(size * percent / 100) + 1
-    shingles = sets.select("rep", "component", size.alias("n"), longest.alias("longest"), F.explode("shingles").alias("shingle"))
+    shingles = sets.select("rep", "version", "component", size.alias("n"), longest.alias("longest"), F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    order = Window.partitionBy("rep").orderBy("holders", "shingle")
+    order = Window.partitionBy("rep", "version").orderBy("holders", "shingle")
     # Shingles of one holder come first in the order and meet nothing.
     prefix = (
         shingles.join(holders, "shingle", "left")
