@@ -53,6 +53,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved_rows(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and return a plan that reads it.
+
+    Like ``cut_lineage``, for rows that several steps read: each of them then
+    reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def one_row(agg: DataFrame) -> dict:
     """Fetch a global aggregate (exactly one row, a handful of scalars) as a dict.
 

@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.context import scratch_dir, table_path
+from custlens.context import saved_rows, scratch_dir, table_path
 from custlens.functions.columns import parse_plain_decimal
 from custlens.sources.panel import OUTGOING_COLUMNS, PANEL_COLUMNS, PANEL_KEY, read_panel, read_patches
 
@@ -179,15 +179,21 @@ def panel_defect_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRECTED_COLUMNS = ("arpu", "total_rech_amt", "total_rech_data", "satisfaction_score")
 
 
+def corrected_value(c: str) -> F.Column:
+    """The number that a correction gives for the cell, null if it gives none."""
+    return parse_plain_decimal(c) if dict(PANEL_COLUMNS)[c] == "string" else F.col(c)
+
+
 def latest_corrections(patches: DataFrame) -> DataFrame:
     """Per (customer_id, month), the latest non-null correction of each cell.
 
-    Ties on the correction time go to the larger value, so the result does
-    not depend on row order.
+    Amount text that is no plain decimal number corrects nothing. Ties on the
+    correction time go to the larger value, so the result does not depend on
+    row order.
     """
     return patches.groupBy(*PANEL_KEY).agg(
         *[
-            F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("patched_at", c))).alias(c)
+            F.max_by(c, F.when(corrected_value(c).isNotNull(), F.struct("patched_at", corrected_value(c), c))).alias(c)
             for c in CORRECTED_COLUMNS
         ]
     )
@@ -214,9 +220,10 @@ def panel_correction_report(raw: DataFrame, patches: DataFrame) -> DataFrame:
     overridden; corrections of rows that the panel does not have are
     unmatched. Amounts that are no plain decimal number correct nothing.
     """
-    columns = ["arpu", "total_rech_amt", "total_rech_data", "satisfaction_score"]
-    valid = {c: parse_plain_decimal(c) if c.startswith("total_rech") else F.col(c) for c in columns}
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), valid[c].isNotNull().alias("given")) for c in columns])
+    columns = CORRECTED_COLUMNS
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), corrected_value(c).isNotNull().alias("given")) for c in columns]
+    )
     per_cell = (
         patches.distinct()
         .select("customer_id", "month", F.inline(entries))
@@ -355,17 +362,24 @@ def columns_to_impute(clean: DataFrame) -> list[str]:
 def impute_panel_usage(clean: DataFrame, max_iter: int = 10) -> DataFrame:
     """Chained-equation imputation of the columns chosen by their null share.
 
-    Only those columns act as predictors of one another.
+    Only those columns act as predictors of one another. The cleaned rows are
+    saved first: choosing the columns and every pass of the imputation read
+    them, and planning those over the nested repairs takes minutes.
     """
     from custlens.operators.impute import iterative_impute
 
+    clean = saved_rows(clean, "rule_cleaned_panel")
     return iterative_impute(clean, columns_to_impute(clean), PANEL_KEY, max_iter=max_iter)
 
 
 def impute_panel_arpu(panel: DataFrame, max_iter: int = 10) -> DataFrame:
-    """Chained-equation imputation of the two data ARPUs over rows where they apply."""
+    """Chained-equation imputation of the two data ARPUs over rows where they apply.
+
+    The input is saved first, as for the usage columns.
+    """
     from custlens.operators.impute import iterative_impute
 
+    panel = saved_rows(panel, "panel_before_arpu")
     return iterative_impute(panel, ARPU_COLUMNS, PANEL_KEY, where=F.col(APPLICABLE_FLAG), max_iter=max_iter)
 
 
@@ -402,10 +416,18 @@ def clean_panel_full_job(spark: SparkSession, data_dir: str, out_path: str | Non
     return spark.read.parquet(out_path)
 
 
+def _corrected_value_sql(c: str) -> str:
+    if dict(PANEL_COLUMNS)[c] != "string":
+        return f"p.{c}"
+    text = f"regexp_replace(p.{c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({text} AS DOUBLE) END"
+
+
 def _latest_correction_sql(c: str) -> str:
+    value = _corrected_value_sql(c)
     return (
         f"(SELECT {c} FROM subscriber_patches p WHERE p.customer_id = s.customer_id AND p.month = s.month "
-        f"AND p.{c} IS NOT NULL ORDER BY p.patched_at DESC, p.{c} DESC LIMIT 1)"
+        f"AND {value} IS NOT NULL ORDER BY p.patched_at DESC, {value} DESC, p.{c} DESC LIMIT 1)"
     )
 
 

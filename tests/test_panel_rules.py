@@ -66,18 +66,20 @@ def test_rules_repair_sentinels_and_service_gaps(spark):
 def test_corrections_take_latest_non_null_and_add_no_rows(spark):
     import datetime as dt
 
-    base = panel_rows(spark, [dict(customer_id="c1", month=1, arpu=1.0, total_rech_amt="5"),
+    base = panel_rows(spark, [dict(customer_id="c1", month=1, arpu=1.0, total_rech_amt="5", total_rech_data="3"),
                               dict(customer_id="c2", month=1, arpu=2.0, total_rech_amt="6")])
     t = dt.datetime(2025, 6, 1)
     patches = spark.createDataFrame(
         [("c1", 1, 10.0, None, None, None, t), ("c1", 1, None, "7", None, None, t + dt.timedelta(days=1)),
-         ("c1", 1, 11.0, None, None, None, t + dt.timedelta(days=2)), ("c9", 1, 99.0, None, None, None, t)],
+         ("c1", 1, 11.0, None, None, None, t + dt.timedelta(days=2)),
+         ("c1", 1, None, "N/A", "12,50", None, t + dt.timedelta(days=3)), ("c9", 1, 99.0, None, None, None, t)],
         "customer_id string, month int, arpu double, total_rech_amt string, total_rech_data string, "
         "satisfaction_score int, patched_at timestamp",
     )
     out = {r["customer_id"]: r for r in apply_corrections(base, patches).collect()}
     assert set(out) == {"c1", "c2"}
     assert out["c1"]["arpu"] == 11.0 and out["c1"]["total_rech_amt"] == "7"
+    assert out["c1"]["total_rech_data"] == "3"
     assert out["c2"]["arpu"] == 2.0
 
 

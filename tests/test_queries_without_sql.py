@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -86,9 +88,12 @@ def test_arpu_imputation_only_where_it_applies(spark, data_dir):
 
 
 def test_full_cleaning_and_value_job(spark, data_dir):
+    started = time.monotonic()
     full = panel_cleaning.clean_panel_full_job(spark, data_dir)
     keys = run_sql("SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, month FROM subscriber_months)", data_dir)
     assert full.count() == int(keys.n[0])
+    # The tables are tiny; planning the imputation used to take minutes.
+    assert time.monotonic() - started < 120
     nulls = {c: full.where(full[c].isNull()).count() for c in ("total_rech_amt", "total_rech_data", "fb_user", "arpu_4g")}
     assert nulls == {"total_rech_amt": 0, "total_rech_data": 0, "fb_user": 0, "arpu_4g": 0}
     summary = lifetime_value.cltv_end_to_end_job(spark, data_dir)
