@@ -88,7 +88,7 @@ def near_words(words: DataFrame) -> DataFrame:
         )
         # A neighbour is at most one letter longer, so later halves have no say yet.
         edges = here.groupBy("node", F.substring("text", depth + 1, below - depth).alias("piece")).agg(
-            F.array_join(F.collect_set(F.substring("text", below + 1, 1)), "").alias("after")
+            F.bit_or(_letter_bit(F.substring("text", below + 1, 1))).alias("after")
         )
         states = here.where(F.col("half") < below).select("text", F.lit(depth).alias("at"), "node", F.lit(0).alias("edits"))
         if levels:
@@ -106,6 +106,11 @@ def near_words(words: DataFrame) -> DataFrame:
     return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 
+def _letter_bit(letter: F.Column) -> F.Column:
+    """One of 64 bits for a letter or for nothing; letters may share a bit."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
+
+
 def _descend(states: DataFrame, edges: DataFrame) -> DataFrame:
     """Move every state along the edges of its node that it can take with one edit at most.
 
@@ -123,22 +128,28 @@ def _descend(states: DataFrame, edges: DataFrame) -> DataFrame:
         ends = F.endswith(part, F.lit(END)) == F.endswith(F.col("piece"), F.lit(END))
         return ends & (F.levenshtein(part, F.col("piece"), 1) == 1)
 
+    def reads(fits: F.Column, letters: F.Column) -> F.Column:
+        """Where the state gets to, if the edge fits and has an edge behind it that goes on with the next letter."""
+        at = F.col("at") + letters
+        goes_on = F.col("after").bitwiseAND(_letter_bit(F.substring("text", at + 1, F.lit(1)))) != 0
+        return F.when(fits & goes_on, at)
+
     fresh = (F.col("edits") == 0) & (same != F.col("piece"))
-    read = F.array(
-        F.when((F.col("edits") == 1) & (same == F.col("piece")), size).when(
-            fresh & (same < F.col("piece")) & one_edit(same), size
-        ),
-        F.when(fresh & one_edit(shorter), size - 1),
+    followed = (F.col("edits") == 1) & (same == F.col("piece"))
+    moved = states.join(edges, "node").select(
+        "text",
+        "node",
+        "piece",
+        reads(followed | (fresh & (same < F.col("piece")) & one_edit(same)), size).alias("level"),
+        reads(fresh & one_edit(shorter), size - 1).alias("behind"),
     )
-    moved = states.join(edges, "node").select("text", "node", "piece", "after", "at", F.explode(read).alias("read"))
-    at = F.col("at") + F.col("read")
-    return moved.where(F.col("read").isNotNull() & F.contains(F.col("after"), F.substring("text", at + 1, F.lit(1)))).select(
+    return moved.where("level is not null or behind is not null").select(
         "text",
-        at.alias("at"),
+        F.explode(F.array("level", "behind")).alias("at"),
         F.concat("node", "piece").alias("node"),
         F.lit(1).alias("edits"),
         F.endswith(F.col("piece"), F.lit(END)).alias("done"),
-    )
+    ).where("at is not null")
 
 
 def spelling_variants(
