@@ -45,6 +45,8 @@ def _alphabet(punctuation: int, fold_case: bool) -> Alphabet:
 
 #: Runs of anything but white space, with A-Z lower-cased.
 WORDS = _alphabet(punctuation=1, fold_case=True)
+#: Runs of anything but white space, as they are.
+EXACT_WORDS = _alphabet(punctuation=1, fold_case=False)
 #: Runs of letters and digits, with A-Z lower-cased; punctuation only separates.
 PLAIN_WORDS = _alphabet(punctuation=0, fold_case=True)
 #: Runs of letters and digits, and runs of punctuation as words of their own.
