@@ -128,9 +128,9 @@ def shared_trees(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.nd
     return nodes[:, 0], leaves, levels
 
 
-def tree_distances(counts: np.ndarray, totals: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Sum of absolute frequency differences between rows ``left[i]`` and ``right[i]`` of ``counts``."""
-    roots, leaves, levels = shared_trees(counts)
+def tree_distances(trees: tuple, totals: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sum of absolute frequency differences between the trees ``left[i]`` and ``right[i]`` of ``shared_trees``."""
+    roots, leaves, levels = trees
     pair, a, b, times = np.arange(len(left)), roots[left], roots[right], np.ones(len(left), np.int64)
     for children in reversed(levels):
         size = int(children.max()) + 1
@@ -150,6 +150,8 @@ def tree_distances(counts: np.ndarray, totals: np.ndarray, left: np.ndarray, rig
 
 def _compare_chunk(table: pa.Table) -> pa.Table:
     """Distances on one chunk of terms between the sources of two blocks, or within one block."""
+    # Pairs get the same order in every chunk.
+    table = table.sort_by("source")
     rows = table.to_pydict()
     places = {t: k for k, t in enumerate(sorted({t for terms in rows["terms"] for t in terms}))}
     # Terms that none of these sources has are still priced, as zeros.
@@ -158,13 +160,14 @@ def _compare_chunk(table: pa.Table) -> pa.Table:
         counts[k, [places[t] for t in terms]] = ns
     block, totals = np.array(rows["block"]), np.array(rows["total"], np.int64)
     within = rows["low"][0] == rows["high"][0]
+    trees = shared_trees(counts)
     lefts, rights, values = [], [], []
     for k in range(len(table)):
         # Every unordered pair once: later sources of the same block, or all of the higher block.
         others = np.arange(k + 1, len(table)) if within else np.flatnonzero(block > block[k])
         lefts.append(np.full(len(others), k))
         rights.append(others)
-        values.append(tree_distances(counts, totals, lefts[-1], others))
+        values.append(tree_distances(trees, totals, lefts[-1], others))
     sources, left, right = table["source"], np.concatenate(lefts), np.concatenate(rights)
     return pa.table(
         {"lang": table["lang"].take(left), "a": sources.take(left), "b": sources.take(right), "value": np.concatenate(values)}

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from custlens.llm import divergence
 from custlens.llm.divergence import frequencies, source_divergence
@@ -49,7 +50,17 @@ def test_divergence_equals_brute_force(spark, monkeypatch):
     rows += rows[:5] * 3
     got = source_divergence(spark.createDataFrame(rows, "lang string, source string, text string"), 12, 7)
     assert got.columns == ["lang", "source", "part", "item", "value", "rank"]
-    assert {tuple(r) for r in got.collect()} == expected(rows, 12, 7)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected(rows, 12, 7))
+
+
+def test_pairs_do_not_depend_on_the_order_of_a_chunks_sources():
+    columns = {"lang": ["en"] * 4, "source": list("dbca"), "total": [90, 70, 80, 60], "chunk_terms": [5] * 4, "block": [0] * 4}
+    columns |= {"terms": [["x", "y"], ["z"], [], ["y", "z"]], "ns": [[3, 1], [4], [], [1, 9]], "low": [0] * 4, "high": [0] * 4}
+    table = pa.table(columns, schema=pa.schema({"terms": pa.list_(pa.string()), "ns": pa.list_(pa.int64())} | {
+        c: pa.string() if c in ("lang", "source") else pa.int64() for c in columns if c not in ("terms", "ns")
+    }))
+    results = [divergence._compare_chunk(table.take(order)).sort_by([("a", "ascending"), ("b", "ascending")]) for order in ([0, 1, 2, 3], [3, 1, 0, 2])]
+    assert results[0] == results[1] and all(a < b for a, b in zip(results[0]["a"].to_pylist(), results[0]["b"].to_pylist()))
 
 
 def test_frequencies_stay_exact_for_huge_counts():
