@@ -266,3 +266,27 @@ def check_sum_identity(df: DataFrame, parts: Sequence[str], total: str) -> DataF
         s = F.col(p) if s is None else s + F.col(p)
     holds = F.coalesce(s == F.col(total), F.lit(False))
     return df.groupBy(holds.alias("holds")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def context_counts(df: DataFrame, cases: dict[str, tuple[F.Column, Sequence[str]]]) -> DataFrame:
+    """For each case, how often each combination of values of one or two columns occurs on its rows.
+
+    ``cases`` maps a name to (condition, columns). A null counts as a value,
+    and a null condition as false. All cases are counted in one scan: a row
+    gives one entry for each case that it belongs to, combined map-side.
+    Returns ``case_name``, ``value_1``, ``value_2`` (null for one column), ``n``
+    and its ``share`` of the case's rows.
+    """
+    entries = [
+        F.when(
+            condition,
+            F.struct(
+                F.lit(name).alias("case_name"),
+                F.col(columns[0]).cast("string").alias("value_1"),
+                (F.col(columns[1]) if len(columns) > 1 else F.lit(None)).cast("string").alias("value_2"),
+            ),
+        )
+        for name, (condition, columns) in cases.items()
+    ]
+    counted = df.select(F.explode(F.array_compact(F.array(*entries))).alias("_e")).groupBy("_e").agg(F.count(F.lit(1)).alias("n"))
+    return counted.select("_e.*", "n").withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("case_name")))

@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlens.context import cut_lineage, one_row
+from custlens.context import cut_lineage, one_row, saved_rows
 from custlens.functions.columns import (
     Z_95,
     min_max_scale,
@@ -378,6 +378,23 @@ def cltv_by_feature(valued: DataFrame, features=VALUE_FEATURES, z: float = Z_95)
     return g.withColumn("ci_low", F.col("mean_cltv") - half).withColumn("ci_high", F.col("mean_cltv") + half)
 
 
+def offer_effectiveness(scored: DataFrame) -> DataFrame:
+    """Revenue, lifetime value and loyal customers of each marketing offer.
+
+    A customer counts under every offer they had, and as loyal if their
+    latest segment is.
+    """
+    loyal = F.count_distinct(F.when(F.col("customer_segment") == "loyal", F.col("customer_id")))
+    return scored.groupBy("offer").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.avg("total_arpu").alias("mean_total_arpu"),
+        F.avg("cltv").alias("mean_cltv"),
+        loyal.alias("n_loyal_customers"),
+        (loyal / F.count_distinct("customer_id")).alias("loyal_share"),
+    )
+
+
 def value_tiers(summary: DataFrame, high: float = 0.75, low: float = 0.25) -> DataFrame:
     """High and low value flags from customer-level quantile cut-offs.
 
@@ -481,7 +498,7 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage_features(prepare_value_inputs(rule_cleaned_panel(spark, data_dir)))
+    return usage_features(prepare_value_inputs(saved_rows(rule_cleaned_panel(spark, data_dir), "rule_cleaned_panel")))
 
 
 def dynamic_churn_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,6 +542,10 @@ def cltv_by_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cltv_by_feature(_valued(spark, data_dir))
 
 
+def offer_effectiveness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offer_effectiveness(score_customers(_valued(spark, data_dir)))
+
+
 def value_tiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_tiers(cut_lineage(_summary(spark, data_dir)))
 
@@ -801,6 +822,13 @@ FROM g
 """
 )
 
+OFFER_EFFECTIVENESS_SQL = f"""{_HEAD}
+SELECT offer, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers, avg(total_arpu) AS mean_total_arpu,
+  avg(cltv) AS mean_cltv, count(DISTINCT CASE WHEN customer_segment = 'loyal' THEN customer_id END) AS n_loyal_customers,
+  count(DISTINCT CASE WHEN customer_segment = 'loyal' THEN customer_id END) / count(DISTINCT customer_id) AS loyal_share
+FROM scored GROUP BY offer
+"""
+
 _TIERS_CTE = """
 cut AS (SELECT quantile_cont(cltv, 0.75) AS q75, quantile_cont(cltv, 0.25) AS q25 FROM summary),
 tiers AS (

@@ -423,17 +423,18 @@ def _corrected_value_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST({text} AS DOUBLE) END"
 
 
-def _latest_correction_sql(c: str) -> str:
+def latest_correction_sql(c: str, number: bool = False) -> str:
+    """SQL for the latest correction of a cell of ``s``, as it was written or as the number it gives."""
     value = _corrected_value_sql(c)
     return (
-        f"(SELECT {c} FROM subscriber_patches p WHERE p.customer_id = s.customer_id AND p.month = s.month "
+        f"(SELECT {value if number else c} FROM subscriber_patches p WHERE p.customer_id = s.customer_id AND p.month = s.month "
         f"AND {value} IS NOT NULL ORDER BY p.patched_at DESC, {value} DESC, p.{c} DESC LIMIT 1)"
     )
 
 
 APPLY_PANEL_CORRECTIONS_SQL = (
     "WITH corrected AS (SELECT s.* REPLACE ("
-    + ", ".join(f"coalesce({_latest_correction_sql(c)}, s.{c}) AS {c}" for c in CORRECTED_COLUMNS)
+    + ", ".join(f"coalesce({latest_correction_sql(c)}, s.{c}) AS {c}" for c in CORRECTED_COLUMNS)
     + ") FROM (SELECT DISTINCT * FROM subscriber_months) s),\n"
     + clean_panel_rules_cte("corrected")
     + "\nSELECT * FROM clean"

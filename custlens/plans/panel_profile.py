@@ -13,6 +13,7 @@ from custlens.operators import profile
 from custlens.plans.panel_cleaning import (
     APPLICABLE_FLAG,
     CLEAN_PANEL_RULES_CTE,
+    NULL_SENTINELS,
     raw_panel,
     rule_cleaned_panel,
 )
@@ -114,6 +115,38 @@ def missingness_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness_bands(rule_cleaned_panel(spark, data_dir))
 
 
+# Columns whose values may explain why another one is missing, by that column.
+MISSING_BESIDE = {
+    "county": ("state",),
+    "timezone": ("state", "county"),
+    "area_codes": ("state", "county"),
+    "total_rech_data": ("internet_service", "unlimited_data"),
+    "internet_type": ("internet_service",),
+    "churn_category": ("churn_value",),
+    "churn_reason": ("churn_value",),
+}
+DATA_OUTLIERS = NULL_SENTINELS["aug_vbc_5g"]
+
+
+def missing_value_context(raw: DataFrame) -> DataFrame:
+    """What related columns hold where a panel value is missing or far out.
+
+    Every raw row counts, repeats included. Besides the columns of
+    ``MISSING_BESIDE``: both data ARPUs missing, and each of them at an outlier
+    value, by data recharge; no phone service, by recharge amount.
+    """
+    cases = {c: (F.col(c).isNull(), beside) for c, beside in MISSING_BESIDE.items()}
+    cases["arpu_4g_5g"] = F.col("arpu_4g").isNull() & F.col("arpu_5g").isNull(), ["total_rech_data"]
+    for c in ARPU_COLUMNS:
+        cases[f"{c}_outlier"] = F.col(c).isin(*DATA_OUTLIERS), ["total_rech_data"]
+    cases["no_phone"] = F.col("phone_service") == "No", ["total_rech_amt"]
+    return profile.context_counts(raw, cases)
+
+
+def missing_value_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missing_value_context(raw_panel(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RAW = [n for n, _ in PANEL_COLUMNS]
@@ -240,3 +273,28 @@ SELECT column_name, n_null, null_pct,
 FROM prof
 """
 )
+
+MISSING_VALUE_CONTEXT_SQL = (
+    "WITH e AS (\n"
+    + _union(
+        [
+            f"SELECT '{c}' AS case_name, CAST({b[0]} AS VARCHAR) AS value_1, {b[1] if len(b) > 1 else 'CAST(NULL AS VARCHAR)'} AS value_2 "
+            f"FROM subscriber_months WHERE {c} IS NULL"
+            for c, b in MISSING_BESIDE.items()
+        ]
+        + [
+            f"SELECT '{name}', {value}, NULL FROM subscriber_months WHERE {condition}"
+            for name, value, condition in (
+                ("arpu_4g_5g", "total_rech_data", "arpu_4g IS NULL AND arpu_5g IS NULL"),
+                ("arpu_4g_outlier", "total_rech_data", "arpu_4g IN (254687, 87978)"),
+                ("arpu_5g_outlier", "total_rech_data", "arpu_5g IN (254687, 87978)"),
+                ("no_phone", "total_rech_amt", "phone_service = 'No'"),
+            )
+        ]
+    )
+    + """
+)
+SELECT case_name, value_1, value_2, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY case_name) AS share
+FROM e GROUP BY 1, 2, 3
+"""
+)

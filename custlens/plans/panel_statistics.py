@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.context import saved_rows
 from custlens.operators import stats
+from custlens.operators.tied_ranks import chatterjee_ties
 from custlens.plans.lifetime_value import VALUE_CHAIN_CTE, prepare_value_inputs
 from custlens.plans.panel_cleaning import CLEAN_PANEL_RULES_CTE, rule_cleaned_panel
 from custlens.sources.panel import SERVICES
@@ -49,8 +51,12 @@ def chatterjee_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chatterjee_screen_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chatterjee_ties(rule_cleaned_panel(spark, data_dir), KEY_NUMERIC_COLUMNS, PANEL_TIEBREAK, CHATTERJEE_THRESHOLD)
+
+
 def welch_t_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepare_value_inputs(rule_cleaned_panel(spark, data_dir))
+    prepared = prepare_value_inputs(saved_rows(rule_cleaned_panel(spark, data_dir), "rule_cleaned_panel"))
     return stats.welch_t_tests(prepared, service_groups(), "arpu")
 
 
@@ -99,6 +105,20 @@ CHATTERJEE_SCREEN_SQL = (
     "FROM xi, total"
 )
 
+CHATTERJEE_SCREEN_TIES_SQL = (
+    f"WITH {CLEAN_PANEL_RULES_CTE},\nxi AS (\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{a}' AS x, '{b}' AS y, count(*) AS n, sum(abs(r - before)) AS s, sum(l * (n - l)) AS spread FROM ("
+        f"SELECT n, r, l, lag(r) OVER (ORDER BY a, customer_id, month) AS before FROM ("
+        f"SELECT customer_id, month, {a} AS a, CAST(count(*) OVER () AS DOUBLE) AS n, "
+        f"CAST(count(*) OVER (ORDER BY {b}) AS DOUBLE) AS r, CAST(count(*) OVER (ORDER BY {b} DESC) AS DOUBLE) AS l "
+        f"FROM clean WHERE {a} IS NOT NULL AND {b} IS NOT NULL))"
+        for a, b in _PAIRS
+    )
+    + "\n), v AS (SELECT x, y, n, CASE WHEN spread > 0 THEN 1 - n * coalesce(s, 0) / (2 * spread) END AS xi FROM xi)\n"
+    f"SELECT x, y, n, xi, xi > {CHATTERJEE_THRESHOLD} AS strong FROM v"
+)
+
 # Welch statistics without the p-value, over the prepared value inputs.
 WELCH_STATISTICS_SQL = (
     f"WITH {CLEAN_PANEL_RULES_CTE},{VALUE_CHAIN_CTE},\ng AS (\n"

@@ -14,8 +14,10 @@ from custlens.plans import (
     panel_distributions,
     panel_profile,
     panel_statistics,
+    restatement,
     rolling,
     sessions,
+    traffic,
 )
 from custlens.sources import pageviews, transactions
 from tests.oracle import assert_matches_sql
@@ -76,9 +78,15 @@ CASES = [
     ("value_tier_profile", lifetime_value.value_tier_profile_job, lifetime_value.VALUE_TIER_PROFILE_SQL),
     ("top_cltv_loyal_customers", lifetime_value.top_cltv_loyal_customers_job, lifetime_value.TOP_CLTV_LOYAL_CUSTOMERS_SQL),
     ("top_services_loyal", lifetime_value.top_services_loyal_job, lifetime_value.TOP_SERVICES_LOYAL_SQL),
+    ("missing_value_context", panel_profile.missing_value_context_job, panel_profile.MISSING_VALUE_CONTEXT_SQL),
+    ("offer_effectiveness", lifetime_value.offer_effectiveness_job, lifetime_value.OFFER_EFFECTIVENESS_SQL),
+    ("restate_customer_value", restatement.restate_customer_value_job, restatement.RESTATE_CUSTOMER_VALUE_SQL),
+    ("daily_session_metrics", traffic.daily_session_metrics_job, traffic.DAILY_SESSION_METRICS_SQL),
+    ("purchase_funnel", traffic.purchase_funnel_job, traffic.PURCHASE_FUNNEL_SQL),
     ("correlation_matrix", panel_statistics.correlation_matrix_job, panel_statistics.CORRELATION_MATRIX_SQL),
     ("correlated_pairs", panel_statistics.correlated_pairs_job, panel_statistics.CORRELATED_PAIRS_SQL),
     ("chatterjee_screen", panel_statistics.chatterjee_screen_job, panel_statistics.CHATTERJEE_SCREEN_SQL),
+    ("chatterjee_screen_ties", panel_statistics.chatterjee_screen_ties_job, panel_statistics.CHATTERJEE_SCREEN_TIES_SQL),
 ]
 
 # Tests whose p-values have no SQL: the statistics are compared, p-values are
