@@ -4,12 +4,16 @@ The first pass looks at each block alone: what the markup calls it, its
 length, its share of link text and its share of function words. It accepts
 or rejects the clear cases. The second pass gives every undecided short block
 the label of the nearest decided block of the same section.
+
+Markup can mislead: a wrapper around the whole page may be a form or be named
+after the sidebar beside the text. So a page that comes out empty is read once
+more, and then wrappers hide no text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -37,8 +41,12 @@ SHORT_BLOCK = 200
 FUNCTION_WORD_SHARE = 0.2
 LINK_SHARE = 0.5
 
+#: Text of unlisted languages has fewer function words than this, and a sentence end at least this often.
+FOREIGN_SHARE = 0.05
+SENTENCE_CHARACTERS = 250
+
 #: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|form|head"
+_SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|head"
 #: Elements that do not end a block.
 _INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
@@ -48,18 +56,25 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements that frame a page, and words in a class, id or role that tell of such a part.
 _FRAME = frozenset("nav footer aside header menu dialog".split())
 _FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|"
+    r"(?:^|[\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|"
     r"header|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|"
     r"sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 _CONTENT = frozenset("article main".split())
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
-    re.I | re.S,
-)
+
+
+def _markup(silent: str) -> re.Pattern:
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<({silent})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+        re.I | re.S,
+    )
+
+
+_MARKUP, _MARKUP_WITH_FORMS = _markup(f"{_SILENT}|form"), _markup(_SILENT)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?…](?=\s|$)|[。！？।]")
 
 
 @dataclass
@@ -73,8 +88,12 @@ class Block:
     text: str = ""
 
 
-def page_blocks(html: str) -> list[Block]:
-    """Cut a page into blocks of text; markup that is never closed ends with the page."""
+def page_blocks(html: str, wrappers_hide: bool = True) -> list[Block]:
+    """Cut a page into blocks of text; markup that is never closed ends with the page.
+
+    Without ``wrappers_hide``, forms are like any other element, and the
+    names of outer elements do not count for an article inside them.
+    """
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, int]] = []  # name, inside a frame, section
     framed, section, sections, links = False, 0, 0, 0
@@ -86,7 +105,7 @@ def page_blocks(html: str) -> list[Block]:
             current.parts.append(raw)
             current.linked += len(raw) if links else 0
 
-    for tag in _MARKUP.finditer(html):
+    for tag in (_MARKUP if wrappers_hide else _MARKUP_WITH_FORMS).finditer(html):
         add(html[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -103,9 +122,9 @@ def page_blocks(html: str) -> list[Block]:
             open_tags.append((name, framed, section))
             names = " ".join(filter(None, (x for found in _NAMED.findall(tag[4]) for x in found))) if tag[4] else ""
             inside = section > 0
-            if name in _CONTENT and not framed and not inside:
+            if name in _CONTENT and not inside and not (framed and (wrappers_hide or _FRAME & {x[0] for x in open_tags})):
                 sections += 1
-                section = sections
+                section, framed = sections, False
             elif (name in _FRAME and not (name == "header" and inside)) or (
                 names and name not in ("html", "body") and _FRAME_NAMES.search(names)
             ):
@@ -132,15 +151,41 @@ def judge_alone(block: Block) -> bool | None:
     return None if block.section or len(block.text) < SHORT_BLOCK else False
 
 
+def judge_foreign(block: Block) -> bool | None:
+    """First pass for languages whose function words are not listed: long text in sentences, with few links."""
+    if block.framed or block.linked > LINK_SHARE * len(block.text):
+        return False
+    if len(block.text) < LONG_BLOCK:
+        return None
+    words = _WORD.findall(block.text.lower())
+    foreign = sum(w in FUNCTION_WORDS for w in words) < FOREIGN_SHARE * len(words)
+    return True if foreign and len(_SENTENCE_END.findall(block.text)) * SENTENCE_CHARACTERS >= len(block.text) else None
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: its accepted blocks in page order, joined by a space.
 
+    A page without any text by the usual rules is judged again as one in a
+    language whose function words are not listed, and then with wrappers that
+    hide nothing.
+    """
+    html = html or ""
+    blocks = page_blocks(html)
+    text = _text_of(blocks, judge_alone) or _text_of(blocks, judge_foreign)
+    if not text and html:
+        blocks = page_blocks(html, wrappers_hide=False)
+        text = _text_of(blocks, judge_alone) or _text_of(blocks, judge_foreign)
+    return text
+
+
+def _text_of(blocks: list[Block], judge: Callable[[Block], bool | None]) -> str:
+    """Both passes over the blocks of a page.
+
     In an article, undecided blocks without any decided neighbour count as
     text, elsewhere as clutter. If two decided neighbours are equally near,
     the later one decides, since headings belong to what follows.
     """
-    blocks = page_blocks(html or "")
-    labels = [judge_alone(b) for b in blocks]
+    labels = [judge(b) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     last: dict[int, tuple[int, bool]] = {}
     for k, (block, label) in enumerate(zip(blocks, labels)):
