@@ -211,9 +211,10 @@ def _rank_block(k: int):
         for at in range(0, len(queries), 200):
             asked = np.stack(queries["vector"].to_numpy()[at : at + 200])
             scores = asked @ candidates.T
-            # A few more than k, so that rounding in the product cannot cost a place.
-            best = np.argpartition(-scores, min(k + 4, len(reps)) - 1, axis=1)[:, : k + 4]
-            for query, chosen in zip(asked, best):
+            # All that tie with the k-th score stay, with some room for rounding in the product.
+            least = -np.partition(-scores, min(k, len(reps)) - 1, axis=1)[:, min(k, len(reps)) - 1]
+            for query, own, low in zip(asked, scores, least):
+                chosen = np.flatnonzero(own >= low - 1e-9 * np.abs(own).max())
                 exact = (candidates[chosen] * query).sum(axis=1)
                 order = np.lexsort((reps[chosen], -exact))[:k]
                 near.append([{"score": s, "rep": r} for s, r in zip(exact[order].tolist(), reps[chosen][order].tolist())])
