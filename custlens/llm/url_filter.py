@@ -2,9 +2,9 @@
 
 Rules name a host, with its subdomains, and the start of a path; the longest
 fitting rule decides a URL. URLs that no rule fits are judged by what they
-are equivalent to: redirects, canonical links and different spellings of an
-address tie URLs together, and a blocked URL blocks everything it is tied to,
-whether it is a page of the table or only the target of one.
+are equivalent to: redirects and canonical links tie URLs together, and a
+blocked URL blocks everything it is tied to, whether it is a page of the table
+or only the target of one. Alike addresses without such a link are different pages.
 An allow rule that fits a URL always wins for that URL.
 """
 
@@ -66,18 +66,11 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
 
 
 def address_key(url: Column) -> Column:
-    """One spelling for all addresses of a page.
-
-    Scheme, ``www.`` and ``m.``, a fragment, tracking parameters and a final
-    ``/`` or ``.html`` do not make a different page. Null without ``://``.
-    """
-    query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
-    told = F.array_join(
-        F.array_sort(F.filter(F.split(query, "&"), lambda p: ~p.rlike("^(utm_[a-z]+|ref|fbclid|gclid)=") & (p != ""))), "&"
-    )
-    host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    path = F.regexp_replace(url_path(url), r"(/|\.html?|/index\.html?)$", "")
-    return F.when(url.contains("://"), F.concat(host, path, F.when(told != "", F.concat(F.lit("?"), told)).otherwise("")))
+    """What links mean by an address: all but its fragment, with scheme and host in lower case. Null without ``://``."""
+    scheme = F.translate(F.regexp_extract(url, r"(?s)^.*?(?=://)", 0), _UPPER, _LOWER)
+    path = F.when(url_path(url) == "", "/").otherwise(url_path(url))
+    query = F.regexp_extract(url, r"(?s)^[^#?]*(\?[^#]*)", 1)
+    return F.when(url.contains("://"), F.concat(scheme, F.lit("://"), url_host(url), path, query))
 
 
 def resolved_address(base: Column, address: Column) -> Column:
