@@ -135,7 +135,8 @@ def contained_items(
 
     An item is contained if at least ``containment`` of its distinct
     five-word shingles occur in the document. Words are runs of letters and
-    digits with A-Z lower-cased, so punctuation and spacing do not matter.
+    digits with A-Z lower-cased, so punctuation and spacing do not matter, and
+    single characters in Chinese and Japanese.
     Items of fewer than five words, empty or null ones are too short to tell
     a leak from chance and match nothing; the same holds for such documents.
     Repeated items with the same id and text count once.
@@ -159,7 +160,8 @@ def _item_passes(items: DataFrame) -> Iterator[ItemIndex]:
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), WORDS, PLAIN_WORDS)]
             yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(sets, pa.binary())], ["item_id", "shingles"])
 
-    long_enough = F.size(F.split(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "), " +"))
+    apart = F.regexp_replace("text", r"([\u3000-\u9FFF])", " $1 ")
+    long_enough = F.size(F.split(F.trim(F.regexp_replace(apart, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")), " +"))
     sets = (
         items.where(F.col("item_id").isNotNull() & (long_enough >= WORDS))
         .select(F.col("item_id").cast("long"), "text")

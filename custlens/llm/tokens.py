@@ -24,13 +24,18 @@ _WHITE = [0x20, *range(0x09, 0x0E)]
 
 @dataclass(frozen=True, eq=False)
 class Alphabet:
-    """How bytes form words: class 0 separates, other classes end at a change of class."""
+    """How bytes form words: class 0 separates, other classes end at a change of class.
+
+    With ``single``, each character from U+3000 to U+9FFF is a word: Chinese and
+    Japanese have no gaps between words.
+    """
 
     classes: np.ndarray
     values: np.ndarray
+    single: bool = False
 
 
-def _alphabet(punctuation: int, fold_case: bool) -> Alphabet:
+def _alphabet(punctuation: int, fold_case: bool, single: bool = False) -> Alphabet:
     """``punctuation``: the class of ASCII bytes that are neither white space, letters nor digits."""
     classes = np.ones(256, np.uint8)
     for byte in range(128):
@@ -40,15 +45,15 @@ def _alphabet(punctuation: int, fold_case: bool) -> Alphabet:
     values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)
     if fold_case:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return Alphabet(classes, values)
+    return Alphabet(classes, values, single)
 
 
 #: Runs of anything but white space, with A-Z lower-cased.
 WORDS = _alphabet(punctuation=1, fold_case=True)
 #: Runs of anything but white space, as they are.
 EXACT_WORDS = _alphabet(punctuation=1, fold_case=False)
-#: Runs of letters and digits, with A-Z lower-cased; punctuation only separates.
-PLAIN_WORDS = _alphabet(punctuation=0, fold_case=True)
+#: Runs of letters and digits, with A-Z lower-cased, and single Chinese and Japanese characters; punctuation only separates.
+PLAIN_WORDS = _alphabet(punctuation=0, fold_case=True, single=True)
 #: Runs of letters and digits, and runs of punctuation as words of their own.
 WORDS_AND_SYMBOLS = _alphabet(punctuation=2, fold_case=False)
 
@@ -73,6 +78,10 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray, alphabet: Alphabet) -> tup
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = classes[1:] != classes[:-1]
     edge[breaks] = True
+    if alphabet.single:
+        # The first bytes of these characters, which take three each.
+        first = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+        edge[first] = edge[np.minimum(first + 3, len(data))] = True
     inside = classes > 0
     starts = np.flatnonzero(edge[:-1] & inside)
     ends = np.flatnonzero(edge[1:] & inside) + 1
