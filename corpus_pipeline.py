@@ -23,7 +23,8 @@ LEAST_QUALITY = 0.3
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from ``labels``.
 
-    Rows with a null text cannot be judged and stay.
+    Rows with a null text cannot be judged and stay. Empty texts get the
+    score that a text has before its first word, and so pass as good.
     """
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     weights = quality.train_quality_model(quality.quality_sample(docs, labels, F.lit(True)))
@@ -34,7 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group of near duplicates, once if it is repeated.
 
     Sets of five-word shingles with a similarity of 0.8 or more count as
-    near duplicates. Rows without an id stay.
+    near duplicates. Rows without an id stay. Of different texts under one id
+    the first in code-point order is kept.
     """
     marked = cut_lineage(
         near_duplicates.near_duplicate_components(docs)
@@ -45,10 +47,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     )
     repeated = near_duplicates.broadcast_ids(marked.where("kept").select("doc_id"))
     others = docs.join(near_duplicates.broadcast_ids(marked.select("doc_id")), "doc_id", "left_anti")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = F.min_by(F.struct(*docs.columns), F.struct("text"))
+    once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first.alias("row")).select("row.*")
     return others.unionByName(once).select(*docs.columns)
 
 
+#: Joins rows to their findings; no column of documents has this name.
+ROW_KEY = "_corpus_row_key"
+
+
 def _row_key() -> Column:
     """What ties a row to its findings: its id, or its text if it has no id, since equal texts have equal findings."""
     return F.coalesce(F.col("doc_id").cast("long"), F.when(F.col("text").isNotNull(), F.xxhash64("text")))
@@ -57,17 +64,17 @@ def _row_key() -> Column:
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    keyed = docs.withColumn("row_key", _row_key())
-    found = decontaminate.contained_items(keyed, items, id_column="row_key")
-    leaks = cut_lineage(found.select(F.col("doc_id").alias("row_key")).distinct())
-    return keyed.join(near_duplicates.broadcast_ids(leaks), "row_key", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn(ROW_KEY, _row_key())
+    found = decontaminate.contained_items(keyed, items, id_column=ROW_KEY)
+    leaks = cut_lineage(found.select(F.col("doc_id").alias(ROW_KEY)).distinct())
+    return keyed.join(near_duplicates.broadcast_ids(leaks), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with a mark in the place of every secret."""
-    keyed = docs.withColumn("row_key", _row_key())
-    secrets = secret_scan.scan_secrets(keyed, id_column="row_key")
-    return secret_scan.mask_secrets(keyed, secrets, id_column="row_key").select(*docs.columns)
+    keyed = docs.withColumn(ROW_KEY, _row_key())
+    secrets = secret_scan.scan_secrets(keyed, id_column=ROW_KEY)
+    return secret_scan.mask_secrets(keyed, secrets, id_column=ROW_KEY).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
