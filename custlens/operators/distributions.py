@@ -64,10 +64,10 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid, bandwidth by Scott's rule.
 
-    h = s * N^(-1/5); the grid spans min - 3h to max + 3h. Each value adds
-    its kernel to every grid point inside the scan stage (an ``explode`` of
-    the grid index), and the per-point sums are combined map-side, so the
-    shuffle carries at most ``points`` rows per task.
+    h = s * N^(-1/5); the grid spans min - 3h to max + 3h. Equal values are
+    counted first, so a frequent one meets the grid once. Each distinct value
+    then adds its kernels to every grid point, and the per-point sums are
+    combined map-side, so that shuffle carries at most ``points`` rows per task.
     """
     spark: SparkSession = df.sparkSession
     x = F.col(column).cast("double")
@@ -82,9 +82,11 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     kernel = F.exp(-F.pow(grid_x - x, 2) / F.lit(2 * h * h))
     summed = (
         df.where(x.isNotNull())
-        .select(x.alias(column), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        .groupBy(x.alias(column))
+        .agg(F.count(F.lit(1)).alias("times"))
+        .select(column, "times", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
         .groupBy("point")
-        .agg(F.sum(kernel).alias("k"))
+        .agg(F.sum(kernel * F.col("times")).alias("k"))
     )
     return summed.select(
         F.col("point").cast("int").alias("point"),
