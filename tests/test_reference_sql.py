@@ -16,6 +16,7 @@ from custlens.plans import (
     panel_statistics,
     restatement,
     rolling,
+    session_store,
     sessions,
     traffic,
 )
@@ -119,7 +120,12 @@ def test_statistics_match_reference_sql(spark, data_dir, name, job, sql, drop):
 
 def test_sessionize_incremental_equals_full_run(spark, sf_small, tmp_path):
     full = {r["event_id"]: r for r in sessions.sessionized_pageviews(spark, f"{sf_small}/pageviews.parquet").collect()}
-    inc = {r["event_id"]: r for r in incremental.sessionize_incremental_job(spark, sf_small, str(tmp_path)).collect()}
+    inc = {r["event_id"]: r for r in session_store.sessionize_incremental_job(spark, sf_small, str(tmp_path)).collect()}
     assert full.keys() == inc.keys()
     for k, row in full.items():
         assert row.asDict() == inc[k].asDict()
+
+
+def test_daily_traffic_job_equals_full_run(spark, sf_small, tmp_path):
+    report = traffic.traffic_end_to_end_job(spark, sf_small, str(tmp_path))
+    assert_matches_sql(report, traffic.TRAFFIC_END_TO_END_SQL, sf_small)
