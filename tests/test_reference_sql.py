@@ -127,5 +127,9 @@ def test_sessionize_incremental_equals_full_run(spark, sf_small, tmp_path):
 
 
 def test_daily_traffic_job_equals_full_run(spark, sf_small, tmp_path):
-    report = traffic.traffic_end_to_end_job(spark, sf_small, str(tmp_path))
-    assert_matches_sql(report, traffic.TRAFFIC_END_TO_END_SQL, sf_small)
+    """Six days of the feed; visitors are re-attributed on the last of them and later."""
+    for name, column, end in (("pageviews", "ingested_at", "2025-03-09"), ("visitor_aliases", "aliased_at", "2025-03-14")):
+        rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        rows.where(f"{column} < timestamp'{end}'").write.parquet(f"{tmp_path}/{name}.parquet")
+    report = traffic.traffic_end_to_end_job(spark, str(tmp_path), f"{tmp_path}/store")
+    assert_matches_sql(report, traffic.TRAFFIC_END_TO_END_SQL, str(tmp_path))
