@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 
 from custlens.plans import (
@@ -129,7 +130,7 @@ def test_sessionize_incremental_equals_full_run(spark, sf_small, tmp_path):
 def test_daily_traffic_job_equals_full_run(spark, sf_small, tmp_path):
     """Six days of the feed; visitors are re-attributed on the last of them and later."""
     for name, column, end in (("pageviews", "ingested_at", "2025-03-09"), ("visitor_aliases", "aliased_at", "2025-03-14")):
-        rows = spark.read.parquet(f"{sf_small}/{name}.parquet")
-        rows.where(f"{column} < timestamp'{end}'").write.parquet(f"{tmp_path}/{name}.parquet")
+        rows = f"SELECT * FROM '{sf_small}/{name}.parquet' WHERE {column} < '{end}'"
+        duckdb.sql(f"COPY ({rows}) TO '{tmp_path}/{name}.parquet' (FORMAT parquet)")
     report = traffic.traffic_end_to_end_job(spark, str(tmp_path), f"{tmp_path}/store")
     assert_matches_sql(report, traffic.TRAFFIC_END_TO_END_SQL, str(tmp_path))
