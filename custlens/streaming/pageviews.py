@@ -6,12 +6,12 @@ session window per visitor closes once the watermark has passed its last
 event plus the inactivity gap, so each session is appended exactly once and
 never revised. Events later than the allowance are dropped by the watermark.
 
-``start_pageview_load`` ingests the feed into the clean pageview table: a
-streaming aggregation keyed by event id remembers every id ever seen (in the
-state store, which should be RocksDB-backed at scale), and each micro-batch
-writes only the ids it saw first, with the values and ingestion time of
-their first arrival. Invalid rows go to a quarantine with a reason. Both
-sinks are checkpointed; the clean table is written per micro-batch id, so a
+``start_pageview_load`` ingests the feed into the clean pageview table. Each
+micro-batch writes the ids that no earlier one wrote, with the values and
+ingestion time of their first arrival. What was written before is looked up in
+the clean table itself, where the micro-batch's ids lie, so the stream keeps no
+state that grows with the feed. Invalid rows go to a quarantine with a reason.
+Both sinks are checkpointed; the clean table is written per micro-batch id, so a
 replayed micro-batch rewrites the same files.
 """
 
@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from custlens.sources.pageviews import PAGEVIEW_SCHEMA, invalid_reason, is_valid
+from custlens.context import list_names
+from custlens.plans.session_store import within_ranges
+from custlens.sources.pageviews import CLEAN_COLUMNS, PAGEVIEW_SCHEMA, dedupe_events, invalid_reason, is_valid
 
 # The 30-minute rule as a session-window gap: events at most this far apart
 # stay in one session, so a gap of 30 whole minutes or more starts a new one.
@@ -100,10 +102,14 @@ def start_session_stream(
 
 def _write_first_arrivals(clean_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        now = batch.agg(F.max("last_seen").alias("t")).collect()[0]["t"]
-        first = batch.where(F.col("first_seen") == F.lit(now)).select(
-            "event_id", "_f.anonymous_id", "_f.event_time", "_f.url", "_f.ingested_at"
-        )
+        spark = batch.sparkSession
+        first = dedupe_events(batch)
+        numbers = [int(name.removeprefix("batch_id=")) for name in list_names(spark, clean_path) if name.startswith("batch_id=")]
+        # A replayed micro-batch may find its own files.
+        earlier = [f"{clean_path}/batch_id={n}" for n in numbers if n < batch_id]
+        if earlier:
+            written = spark.read.schema(PAGEVIEW_SCHEMA).parquet(*earlier).where(within_ranges(batch))
+            first = first.join(written, "event_id", "left_anti")
         first.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
 
     return write
@@ -115,17 +121,11 @@ def start_pageview_load(
     quarantine_path: str,
     checkpoint_root: str,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the clean-table and quarantine streams; returns both queries."""
-    seen = stream.where(is_valid()).withColumn("_seen", F.current_timestamp())
-    first_arrival = seen.groupBy("event_id").agg(
-        F.min(F.struct("ingested_at", "event_time", "anonymous_id", "url")).alias("_f"),
-        F.min("_seen").alias("first_seen"),
-        F.max("_seen").alias("last_seen"),
-    )
     clean_writer = (
-        first_arrival.writeStream.outputMode("update")
+        stream.where(is_valid())
+        .writeStream
         .foreachBatch(_write_first_arrivals(clean_path))
         .option("checkpointLocation", f"{checkpoint_root}/clean")
     )
@@ -138,21 +138,12 @@ def start_pageview_load(
         .option("checkpointLocation", f"{checkpoint_root}/quarantine")
     )
     queries = []
-    with _state_partitions(stream.sparkSession, state_partitions):
-        for w in (clean_writer, quarantine_writer):
-            w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-            queries.append(w.start())
+    for w in (clean_writer, quarantine_writer):
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+        queries.append(w.start())
     return queries
 
 
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The clean pageview table written by ``start_pageview_load``.
-
-    Each id is written once; should a restart ever write an id twice, the
-    row from the earliest micro-batch is the one read.
-    """
-    rows = spark.read.parquet(clean_path)
-    first = rows.groupBy("event_id").agg(
-        F.min_by(F.struct("anonymous_id", "event_time", "url", "ingested_at"), "batch_id").alias("_r")
-    )
-    return first.select("event_id", "_r.anonymous_id", "_r.event_time", "_r.url", "_r.ingested_at")
+    """The clean pageview table written by ``start_pageview_load``."""
+    return spark.read.schema(PAGEVIEW_SCHEMA).parquet(clean_path).select(*CLEAN_COLUMNS)
