@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.context import saved_rows
+from custlens.context import saved_rows, spread
 
 
 def _running(values: str, frame: Window, size: int) -> Column:
@@ -40,7 +40,8 @@ def pair_ranks(long: DataFrame, size: int, partitions: int) -> DataFrame:
     )
     # Saved once, so that the ranks inside a range and its offset refer to the same ranges.
     ranged = saved_rows(counts.repartitionByRange(partitions, "col", "v").withColumn("pid", F.spark_partition_id()), "value_ranges")
-    local = ranged.withColumn("before", _running("at", Window.partitionBy("col", "pid").orderBy("v"), size))
+    dealt = spread(ranged, "col", "pid", partitions=partitions)
+    local = dealt.withColumn("before", _running("at", Window.partitionBy("col", "pid").orderBy("v"), size))
     totals = ranged.groupBy("col", "pid").agg(F.array(*[F.sum(F.col("at")[k]) for k in range(size)]).alias("total"))
     everything = F.array(*[F.sum(F.col("total")[k]).over(Window.partitionBy("col")) for k in range(size)])
     offsets = totals.select("col", "pid", _running("total", Window.partitionBy("col").orderBy("pid"), size).alias("offset"), everything.alias("all"))
@@ -95,7 +96,10 @@ def chatterjee_ties(df: DataFrame, cols: Sequence[str], tiebreak: Sequence[str],
     long = saved_rows(df.select(*tiebreak, has, F.inline(entries)).where("v is not null"), "long_values")
     ranks = saved_rows(pair_ranks(long, size, partitions), "pair_ranks")
 
-    per_row = long.join(ranks.select("col", "v", "up_to"), ["col", "v"]).groupBy(*tiebreak).agg(
+    # A column is ranked in the orders of the columns before it only. The cells of a row
+    # lie apart, so they are dealt out by row before they are sorted and put together.
+    cells = long.join(ranks.select("col", "v", F.slice("up_to", F.lit(1), F.col("col")).alias("up_to")), ["col", "v"])
+    per_row = spread(cells, *tiebreak, partitions=partitions).groupBy(*tiebreak).agg(
         *[F.max(F.when(F.col("col") == j, F.col("v"))).alias(f"v{j}") for j in range(size)],
         *[F.max(F.when(F.col("col") == j, F.col("up_to"))).alias(f"u{j}") for j in range(size)],
     )
@@ -118,7 +122,7 @@ def chatterjee_ties(df: DataFrame, cols: Sequence[str], tiebreak: Sequence[str],
     steps = parts.withColumn("gap", F.coalesce(gap, F.lit(0.0))).groupBy("x", "y").agg((F.sum("steps") + F.sum("gap")).alias("steps"))
 
     from_on = F.col("all") - F.col("up_to") + F.col("at")
-    spread = (
+    spreads = (
         ranks.select(F.col("col").alias("y"), F.posexplode(F.arrays_zip("at", "up_to", "all")).alias("x", "z"))
         .where("x < y")
         .select("x", "y", "z.*")
@@ -130,7 +134,7 @@ def chatterjee_ties(df: DataFrame, cols: Sequence[str], tiebreak: Sequence[str],
         [(k, j, cols[k], cols[j]) for k in range(size) for j in range(k + 1, size)], "x int, y int, x_name string, y_name string"
     )
     return (
-        pairs.join(spread, ["x", "y"], "left")
+        pairs.join(spreads, ["x", "y"], "left")
         .join(steps, ["x", "y"], "left")
         .select(F.col("x_name").alias("x"), F.col("y_name").alias("y"), F.coalesce("n", F.lit(0)).cast("long").alias("n"), xi.alias("xi"))
         .withColumn("strong", F.col("xi") > threshold)

@@ -13,6 +13,7 @@ from custlens.operators.stats import (
     correlation_matrix,
     welch_t_tests,
 )
+from custlens.operators.tied_ranks import chatterjee_ties
 
 
 def test_p_values_match_tables(spark):
@@ -88,3 +89,17 @@ def test_exact_quantiles_by_range_partitions(spark):
     for parts in (1, 2, 5):
         got = {(r["k"], r["p"]): r["value"] for r in exact_quantiles(df, ["k"], [0.25, 0.9], partitions=parts).collect()}
         assert got == pytest.approx(want)
+
+
+def test_cells_are_dealt_out_by_row_before_they_are_put_together(spark, capsys):
+    rows = [(1, 1.0, 2.0, 5.0), (2, 2.0, 2.0, None), (3, 3.0, 4.0, 1.0), (4, None, 9.0, 2.0), (5, 5.0, 7.0, 3.0)]
+    df = spark.createDataFrame(rows, "k int, x double, y double, z double")
+    screen = chatterjee_ties(df, ["x", "y", "z"], ["k"], 0.6, partitions=3)
+    screen.explain()
+    # Sorted and combined where they are joined, the cells would fill the memory of few tasks.
+    by_row = [x for x in capsys.readouterr().out.splitlines() if "hashpartitioning(k" in x]
+    assert by_row and all("REPARTITION_BY_NUM" in x and ", 3)" in x for x in by_row)
+    got = {(r["x"], r["y"]): (r["n"], r["xi"]) for r in screen.collect()}
+    # Ranks of y over the four rows with x: 2, 2, 3, 4.
+    assert got[("x", "y")] == (4, pytest.approx(1 - 4 * 2 / (2 * (0 + 0 + 2 * 2 + 1 * 3))))
+    assert got[("x", "z")][0] == 3 and got[("y", "z")][0] == 4
