@@ -27,7 +27,7 @@ chained equations and applies the final zero fills.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.context import saved_rows, scratch_dir, table_path
@@ -69,8 +69,13 @@ def _repair_recharge(c: str, zeroed, no_service: F.Column) -> F.Column:
 
 
 def dedupe_panel(raw: DataFrame) -> DataFrame:
-    """One row per (customer_id, month); rows sharing the key are copies."""
-    return raw.dropDuplicates(PANEL_KEY)
+    """One row per (customer_id, month); rows sharing the key are copies.
+
+    Whole rows are numbered after they are dealt out by key. Dropping duplicates
+    would aggregate each of the many columns on its own, before and after.
+    """
+    copy = F.row_number().over(Window.partitionBy(*PANEL_KEY).orderBy(*PANEL_KEY))
+    return raw.repartition(*PANEL_KEY).withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def clean_panel_rules(raw: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from custlens.functions.columns import age_band, min_max_scale, satisfaction_band
 from custlens.operators.profile import quantile_table
 from custlens.plans.lifetime_value import add_usage_features, dynamic_churn_rates, score_customers
-from custlens.plans.panel_cleaning import apply_corrections, clean_panel_rules
+from custlens.plans.panel_cleaning import apply_corrections, clean_panel_rules, dedupe_panel
 from custlens.sources.panel import PANEL_COLUMNS, PANEL_SCHEMA
 
 
@@ -18,6 +18,17 @@ def panel_rows(spark, rows):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], PANEL_SCHEMA)
 
 
+def test_copies_are_dropped_without_aggregating_every_column(spark):
+    cells = [("a", 6, None), ("a", 6, None), ("a", 7, "x"), ("b", 6, "y")]
+    rows = [{"customer_id": c, "month": m, "offer": o} for c, m, o in cells]
+    one = dedupe_panel(panel_rows(spark, rows))
+    assert one.columns == [n for n, _ in PANEL_COLUMNS]
+    assert sorted((r["customer_id"], r["month"], r["offer"]) for r in one.collect()) == [
+        ("a", 6, None), ("a", 7, "x"), ("b", 6, "y")
+    ]
+    assert "Aggregate" not in one._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_age_bands_are_right_closed(spark):
     df = spark.createDataFrame([(0.0,), (18.0,), (25.0,), (100.0,), (101.0,), (None,)], "age double")
     assert [r[0] for r in df.select(age_band("age")).collect()] == [None, "<18", "18-24", "65+", None, None]
